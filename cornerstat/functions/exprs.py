@@ -81,6 +81,11 @@ def nz(c: Column | str) -> Column:
     return F.when(col(c) == 0, F.lit(1)).otherwise(col(c))
 
 
+def strip_ws(c: Column | str) -> Column:
+    """Leading and trailing white space (spaces, tabs, newlines) removed."""
+    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
 def blank_to_null(c: Column | str) -> Column:
     """Trimmed text, with empty strings turned into null."""
     t = F.trim(col(c))

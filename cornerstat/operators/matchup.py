@@ -184,6 +184,43 @@ def matchup_features(resolved: DataFrame, red: str = "red_snap", blue: str = "bl
     return resolved.select("*", *[v.alias(k) for k, v in cols.items()])
 
 
+def corner_profile(prefix: str) -> F.Column:
+    """One corner of a legacy row as a snapshot-shaped struct, ratios included."""
+    def c(s):
+        return F.col(f"{prefix}{s}")
+
+    w, l, d = [F.coalesce(c(s), F.lit(0)) for s in ("Wins", "Losses", "Draws")]
+    total = w + l + d
+    ko = c("WinsByKO") + c("WinsByTKODoctorStoppage")
+    fields = {s: c(s) for s in PROFILE_STEMS}
+    fields.update({
+        "Fighter": c("Fighter"), "WeightClass": F.col("WeightClass"), "WeightGroup": weight_group_expr(),
+        "TotalFights": total.cast("int"), "WinRatio": w / nz(total), "FinishRate": (ko + c("WinsBySubmission")) / nz(w),
+        "KOPerFight": ko / nz(total), "SubPerFight": c("WinsBySubmission") / nz(total),
+        "HeightReachRatio": F.try_divide(c("HeightCms").cast("double"), c("ReachCms").cast("double")),
+    })
+    return F.struct(*[v.alias(k) for k, v in fields.items()])
+
+
+def labelled_bouts(legacy: DataFrame) -> DataFrame:
+    """Decided non-catch-weight legacy bouts as (bout_key, label, red_snap,
+    blue_snap, odds, five-round flag), ready for ``matchup_features``.
+
+    Each corner's figures are the export's own as of the bout, so a model
+    trained on these rows sees what a matchup request will supply. label is
+    0 for a red win and 1 for a blue win; draws are dropped. bout_key is a
+    content hash standing in for the missing bout id.
+    """
+    decided = drop_catch_weight(legacy).filter(F.col("Winner").isin("Red", "Blue"))
+    key = F.sha2(F.concat_ws("|", "Date", "RedFighter", "BlueFighter", "WeightClass"), 256)
+    return decided.select(
+        key.alias("bout_key"), (F.col("Winner") == "Blue").cast("int").alias("label"),
+        parse_legacy_date("Date").alias("Date"),
+        corner_profile("Red").alias("red_snap"), corner_profile("Blue").alias("blue_snap"),
+        F.col("RedOdds").alias("red_odds"), F.col("BlueOdds").alias("blue_odds"),
+        (F.col("NumberOfRounds") == 5).cast("int").alias("is_five_round_fight"))
+
+
 # --- recency features of the older export -----------------------------------
 
 ACTIVITY_OUT = ("IsDebut", "DaysSinceLastFight", "DaysSinceDebut", "FightsLast365", "FightsLast183",

@@ -160,6 +160,46 @@ def career_means(app: DataFrame, columns: list[str], key: str = "fighter_id",
     return out.drop(*[f"_s_{c}" for c in columns], *[f"_n_{c}" for c in columns])
 
 
+def recent_means(app: DataFrame, columns: list[str], ns: tuple[int, ...] = (3, 5), key: str = "fighter_id",
+                 order: list[str] = APPEARANCE_ORDER, row_keys: tuple[str, ...] = ("fight_id", "corner")) -> DataFrame:
+    """``<col>_last<n>``: mean of the last ``n`` non-null earlier values (fewer if
+    there are fewer, 0 if none).
+
+    With c the number of earlier non-null values and S their sum, the mean of
+    the last n is (S - P) / n, where P is the prefix sum up to the (c - n)-th
+    non-null value. Both come from the two-level prior sums; P is fetched by
+    an equi-join on (fighter, column, index), which spreads even the busiest
+    fighter over many partitions. Rows with c <= n need no lookup.
+    """
+    aggs = []
+    for c in columns:
+        aggs.append(Agg(f"_s_{c}", "sum", F.col(c).cast("double")))
+        aggs.append(Agg(f"_n_{c}", "sum", F.col(c).isNotNull().cast("long")))
+    pri = prior_aggregates(app, [key], order, aggs)
+    lookup = (pri.select(key, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_col"), (F.col(f"_n_{c}") + 1).alias("_j"),
+                 (F.col(f"_s_{c}") + F.col(c).cast("double")).alias("_p")) for c in columns])).alias("_l"))
+        .select(key, "_l.*").filter(F.col("_p").isNotNull()))
+    requests = (pri.select(*row_keys, key, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_col"), F.lit(n).alias("_k"), (F.col(f"_n_{c}") - n).alias("_j"))
+        for c in columns for n in ns])).alias("_r"))
+        .select(*row_keys, key, "_r.*").filter(F.col("_j") >= 1))
+    found = (requests.join(lookup, [key, "_col", "_j"], "inner")
+             .groupBy(*row_keys)
+             .agg(*[F.max(F.when((F.col("_col") == c) & (F.col("_k") == n), F.col("_p"))).alias(f"_p_{c}_{n}")
+                    for c in columns for n in ns]))
+    out = pri.join(found, list(row_keys), "left")
+    means = {}
+    for c in columns:
+        cnt, tot = F.col(f"_n_{c}"), F.coalesce(F.col(f"_s_{c}"), F.lit(0.0))
+        for n in ns:
+            means[f"{c}_last{n}"] = (F.when(cnt > n, (tot - F.col(f"_p_{c}_{n}")) / F.lit(float(n)))
+                                     .when(cnt > 0, tot / cnt).otherwise(F.lit(0.0)))
+    out = out.withColumns(means)
+    return out.drop(*[f"_s_{c}" for c in columns], *[f"_n_{c}" for c in columns],
+                    *[f"_p_{c}_{n}" for c in columns for n in ns])
+
+
 def activity(app: DataFrame, key: str = "fighter_id", order: list[str] = APPEARANCE_ORDER,
              date_col: str = "date", won: Column | None = None, last_fill: int = 180,
              win_fill: int = 246) -> DataFrame:

@@ -142,11 +142,25 @@ def add_bout_rates(bouts: DataFrame) -> DataFrame:
     return bouts.withColumns({**rate_columns("r", "b"), **rate_columns("b", "r")})
 
 
+def normalized_stance() -> F.Column:
+    """Stance with 'Sideways' and 'Open Stance' as 'Switch'; unknown is null."""
+    return F.when(stance_expr().isin("Sideways", "Open Stance"), F.lit("Switch")).otherwise(stance_expr())
+
+
+def add_ages_and_stances(bouts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Ages (as ``add_ages``) and normalized stances (as ``clean_stances``, bouts
+    with an unknown stance dropped) from one profile join per corner."""
+    out = attach_profile_columns(bouts, profiles, {"dob": parse_birth_date("dob"), "stance": normalized_stance()})
+    for c in CORNERS:
+        out = out.withColumn(f"{c}_age", F.floor(F.datediff("date", f"{c}_dob") / F.lit(365.25)).cast("int"))
+    out = out.withColumn("age_dif", F.col("b_age") - F.col("r_age")).drop("r_dob", "b_dob")
+    return out.dropna(subset=["r_stance", "b_stance"])
+
+
 def clean_stances(bouts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Attach both stances; 'Sideways' and 'Open Stance' become 'Switch';
     bouts with either stance unknown are dropped."""
-    norm = F.when(stance_expr().isin("Sideways", "Open Stance"), F.lit("Switch")).otherwise(stance_expr())
-    out = attach_profile_columns(bouts, profiles, {"stance": norm})
+    out = attach_profile_columns(bouts, profiles, {"stance": normalized_stance()})
     return out.dropna(subset=["r_stance", "b_stance"])
 
 

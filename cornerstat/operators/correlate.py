@@ -20,12 +20,28 @@ PLACES = 12
 
 
 def pearson_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Pearson r of every ordered pair, diagonal included, in one aggregation.
+    """Pearson r of every ordered pair, diagonal included.
 
-    Spark's ``corr`` is a numerically stable one-pass aggregate with partial
-    aggregation, so the whole matrix is one scan and one tiny shuffle. A
-    constant column gives null; the diagonal of a varying column is 1.
+    MLlib computes the covariance matrix with one tree aggregation over the
+    assembled feature vectors (features x features numbers per task), which
+    is far cheaper than one ``corr`` aggregate per pair. A constant column
+    gives null; the diagonal of a varying column is 1.
     """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    vec = VectorAssembler(inputCols=columns, outputCol="_features").transform(
+        df.select(*[F.col(c).cast("double").alias(c) for c in columns]))
+    matrix = Correlation.corr(vec, "_features", "pearson").first()[0].toArray().tolist()
+    for i in range(len(columns)):
+        if not math.isnan(matrix[i][i]):
+            matrix[i][i] = 1.0
+    return pairs_from_matrix(df.sparkSession, columns, matrix)
+
+
+def pearson_pairs_by_aggregate(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The same matrix from Spark SQL ``corr`` aggregates, one per pair, for a
+    handful of columns where assembling vectors is not worth it."""
     aggs = [F.stddev_pop(F.col(c).cast("double")).alias(f"_sd_{i}") for i, c in enumerate(columns)]
     for i, a in enumerate(columns):
         for j in range(i + 1, len(columns)):

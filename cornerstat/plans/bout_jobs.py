@@ -87,7 +87,11 @@ def appearances(spark: SparkSession, root: str, population: str = "all",
     ``population``: 'all' (every label), 'record' (labels 0-2, no-contests
     removed) or 'decided' (labels 0-1 and no disqualification).
     """
-    bouts = load_bouts(spark, root)
+    return appearances_of(load_bouts(spark, root), population, with_rates)
+
+
+def appearances_of(bouts: DataFrame, population: str = "all", with_rates: bool = False) -> DataFrame:
+    """Appearances of one population of a bout table; see ``appearances``."""
     if population == "record":
         bouts = bouts.filter(F.col("label").isin(0, 1, 2))
     elif population == "decided":

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cornerstat.operators import bouts as B
 from cornerstat.operators import prepare as P
 from cornerstat.operators.correlate import pairs_from_matrix, pearson_pairs, qualifying_submatrix, strongest_pairs
+from cornerstat.operators.kendall import kendall_pairs
 from cornerstat.plans.bout_jobs import BOUTS_SQL, _rate_sql, load_bouts
 from cornerstat.sources.tables import read_table
 
@@ -169,6 +170,15 @@ def spearman_correlation(spark: SparkSession, root: str) -> DataFrame:
     return pairs_from_matrix(spark, NUMERIC_COLUMNS, matrix)
 
 
+def kendall_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Kendall's tau-b of every ordered pair of numeric features over train.
+
+    Counted exactly, block by block (see ``cornerstat.operators.kendall``),
+    so no task ever compares more than one block of rows.
+    """
+    return kendall_pairs(_train_rows(spark, root), NUMERIC_COLUMNS)
+
+
 def correlated_features(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
     """Pearson sub-matrix of features with some strong but imperfect partner."""
     return qualifying_submatrix(pearson_correlation(spark, root), threshold)
@@ -333,6 +343,32 @@ SELECT col_a, col_b,
 FROM j GROUP BY col_a, col_b
 """
 
+_UPPER_PAIRS = ", ".join(f"('{a}', '{b}')" for i, a in enumerate(NUMERIC_COLUMNS) for b in NUMERIC_COLUMNS[i + 1:])
+
+# Brute force: every pair of train rows compared once.
+KENDALL_CORRELATION_SQL = SPLIT_SQL + f""",
+tr AS (SELECT * FROM sp WHERE split = 'train'),
+long AS (UNPIVOT (SELECT fight_id, {", ".join(f"{c}::DOUBLE AS {c}" for c in NUMERIC_COLUMNS)} FROM tr)
+         ON {_NUM_LIST} INTO NAME col VALUE x),
+n AS (SELECT count(*)::HUGEINT * (count(*) - 1) // 2 AS n0 FROM tr),
+ties AS (SELECT col, (SELECT n0 FROM n) - coalesce(sum(t * (t - 1) // 2), 0) AS untied
+         FROM (SELECT col, x, count(*)::HUGEINT AS t FROM long GROUP BY col, x) GROUP BY col),
+pairs(col_a, col_b) AS (VALUES {_UPPER_PAIRS}),
+j AS (SELECT p.col_a, p.col_b, a.fight_id, a.x AS xa, b.x AS xb
+      FROM pairs p JOIN long a ON a.col = p.col_a JOIN long b ON b.col = p.col_b AND b.fight_id = a.fight_id),
+s AS (SELECT u.col_a, u.col_b, sum(sign(u.xa - v.xa) * sign(u.xb - v.xb)) AS s
+      FROM j u JOIN j v ON u.col_a = v.col_a AND u.col_b = v.col_b AND u.fight_id < v.fight_id
+      GROUP BY u.col_a, u.col_b),
+upper AS (SELECT p.col_a, p.col_b,
+                 CASE WHEN ta.untied > 0 AND tb.untied > 0
+                      THEN coalesce(s.s, 0) / sqrt(ta.untied::DOUBLE * tb.untied::DOUBLE) END AS r
+          FROM pairs p LEFT JOIN s USING (col_a, col_b)
+          JOIN ties ta ON ta.col = p.col_a JOIN ties tb ON tb.col = p.col_b)
+SELECT col_a, col_b, r FROM upper
+UNION ALL SELECT col_b, col_a, r FROM upper
+UNION ALL SELECT col, col, CASE WHEN untied > 0 THEN 1.0 END FROM ties
+"""
+
 CORRELATED_FEATURES_SQL = "WITH pc AS (" + PEARSON_CORRELATION_SQL + """),
 q AS (SELECT DISTINCT col_a AS c FROM pc WHERE col_a <> col_b AND round(abs(r), 12) >= 0.8 AND round(abs(r), 12) < 1)
 SELECT col_a, col_b, r FROM pc WHERE col_a IN (SELECT c FROM q) AND col_b IN (SELECT c FROM q)

@@ -21,6 +21,7 @@ CASES = [
     (J.feature_distributions, J.FEATURE_DISTRIBUTIONS_SQL),
     (J.pearson_correlation, J.PEARSON_CORRELATION_SQL),
     (J.spearman_correlation, J.SPEARMAN_CORRELATION_SQL),
+    (J.kendall_correlation, J.KENDALL_CORRELATION_SQL),
     (J.correlated_features, J.CORRELATED_FEATURES_SQL),
     (J.top_correlations, J.TOP_CORRELATIONS_SQL),
 ]

@@ -193,10 +193,10 @@ def fit_scaler(df: DataFrame, columns: list[str], kind: str = "standard", split_
     if kind in ("robust", "robust_approx"):
         probs = [0.25, 0.5, 0.75]
         if kind == "robust":
-            aggs = [F.percentile(F.col(c).cast("double"), probs).alias(c) for c in columns]
+            row = exact_quantiles(train, columns, probs, accuracy=accuracy)
         else:
-            aggs = [F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(c) for c in columns]
-        row = train.agg(*aggs).first()
+            row = train.agg(*[F.percentile_approx(F.col(c).cast("double"), probs, accuracy).alias(c)
+                              for c in columns]).first()
         centre = {c: row[c][1] for c in columns}
         scale = {c: row[c][2] - row[c][0] for c in columns}
         return Scaler(kind, centre, scale, None, list(columns))
@@ -206,6 +206,103 @@ def fit_scaler(df: DataFrame, columns: list[str], kind: str = "standard", split_
                   0.0, list(columns))
 
 
+# A bracket of at most this many rows is ranked exactly, one bracket per task.
+BRACKET_ROWS = 100_000
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], accuracy: int = 10_000,
+                    bracket_rows: int = BRACKET_ROWS, max_rounds: int = 12) -> dict[str, list]:
+    """Exact quantiles of every column with linear interpolation between the
+    two nearest ranks (position (n - 1) p over the non-null values).
+
+    Spark's exact ``percentile`` merges every distinct value of a column into
+    one task. Here each needed order statistic keeps a value bracket that
+    holds it: approximate quantiles of the rows in the bracket propose a
+    narrower one, exact counts confirm it (or the proposal is widened), and
+    each round cuts the bracket by about ``accuracy`` / 6. Once a bracket
+    holds at most ``bracket_rows`` rows, its rows are ranked in their own
+    window partition. Only counts and bracket bounds reach the driver.
+    """
+    x = {c: F.col(c).cast("double") for c in columns}
+    counts = df.agg(*[F.count(x[c]).alias(c) for c in columns]).first()
+    stats = []
+    for c in columns:
+        n = counts[c]
+        for p in probs:
+            h = (n - 1) * p if n else 0.0
+            lo = int(math.floor(h))
+            for k in {lo, min(lo + 1, max(n - 1, 0))}:
+                stats.append({"col": c, "k": k, "lo": None, "hi": None, "offset": 0, "size": n, "value": None})
+    stats = [s for s in stats if s["size"]]
+
+    def inside(s: dict) -> Column:
+        cond = x[s["col"]].isNotNull()
+        if s["lo"] is not None:
+            cond &= x[s["col"]] >= F.lit(s["lo"])
+        if s["hi"] is not None:
+            cond &= x[s["col"]] <= F.lit(s["hi"])
+        return cond
+
+    width = [3.0] * len(stats)
+    for _ in range(max_rounds):
+        open_ids = [i for i, s in enumerate(stats) if s["value"] is None and s["size"] > bracket_rows]
+        if not open_ids:
+            break
+        qs = {}
+        for i in open_ids:
+            s = stats[i]
+            q = (s["k"] - s["offset"]) / s["size"]
+            qs[i] = [max(0.0, q - width[i] / accuracy), min(1.0, q + width[i] / accuracy)]
+        bounds = df.agg(*[F.percentile_approx(F.when(inside(stats[i]), x[stats[i]["col"]]), qs[i], accuracy)
+                          .alias(f"_b{i}") for i in open_ids]).first()
+        checks = []
+        for i in open_ids:
+            s, (a, b) = stats[i], bounds[f"_b{i}"]
+            checks += [F.count_if(inside(s) & (x[s["col"]] < F.lit(a))).alias(f"_lt{i}"),
+                       F.count_if(inside(s) & (x[s["col"]] <= F.lit(b))).alias(f"_le{i}")]
+        got = df.agg(*checks).first()
+        for i in open_ids:
+            s, (a, b) = stats[i], bounds[f"_b{i}"]
+            lt, le, want = got[f"_lt{i}"], got[f"_le{i}"], stats[i]["k"] - stats[i]["offset"]
+            if lt <= want < le:
+                s.update(lo=a, hi=b, offset=s["offset"] + lt, size=le - lt)
+                if a == b:
+                    s["value"] = a
+            else:
+                width[i] *= 8
+
+    pending = [i for i, s in enumerate(stats) if s["value"] is None]
+    if pending:
+        tagged = df.select(*[x[c].alias(c) for c in set(stats[i]["col"] for i in pending)]).select(
+            F.explode(F.filter(F.array(*[F.when(inside(stats[i]), F.struct(F.lit(i).alias("s"),
+                                                                         F.col(stats[i]["col"]).alias("v")))
+                                         for i in pending]), lambda e: e.isNotNull())).alias("e"))
+        w = Window.partitionBy("e.s").orderBy("e.v")
+        wanted = F.map_from_arrays(F.array(*[F.lit(i) for i in pending]),
+                                   F.array(*[F.lit(stats[i]["k"] - stats[i]["offset"] + 1) for i in pending]))
+        picked = (tagged.withColumn("_r", F.row_number().over(w))
+                  .filter(F.col("_r") == F.element_at(wanted, F.col("e.s")))
+                  .select("e.s", "e.v").collect())
+        for r in picked:
+            stats[r["s"]]["value"] = r["v"]
+
+    found = {(s["col"], s["k"]): s["value"] for s in stats}
+    out = {}
+    for c in columns:
+        n = counts[c]
+        if not n:
+            out[c] = [None] * len(probs)
+            continue
+        values = []
+        for p in probs:
+            h = (n - 1) * p
+            lo = int(math.floor(h))
+            a, b = found[(c, lo)], found[(c, min(lo + 1, n - 1))]
+            values.append(a + (h - lo) * (b - a))
+        out[c] = values
+    return out
+
+
 # --- encoding ----------------------------------------------------------------
 
 # Vocabularies larger than this are refused: one indicator column per level

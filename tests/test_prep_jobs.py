@@ -88,3 +88,23 @@ def test_validation_can_fail_the_job(spark, odd):
     if not checks["no_nulls"].passed:
         with pytest.raises(J.ValidationError):
             J.validate_training_table(spark, odd, fail=True)
+
+
+def test_exact_quantiles_match_numpy_with_ties_and_nulls(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(7)
+    n = 6000
+    heavy = np.where(np.arange(n) % 3 == 0, 5.0, rng.normal(0, 10, n))
+    wide = rng.integers(-50, 50, n).astype(float)
+    rows = [(float(heavy[i]), None if i % 11 == 0 else float(wide[i]), 1.5 if i == 0 else None)
+            for i in range(n)]
+    df = spark.createDataFrame(rows, "heavy double, wide double, single double")
+    probs = [0.25, 0.5, 0.75]
+    got = P.exact_quantiles(df, ["heavy", "wide", "single"], probs, accuracy=100, bracket_rows=40)
+    want_wide = np.array([r[1] for r in rows if r[1] is not None])
+    assert np.allclose(got["heavy"], np.quantile(heavy, probs))
+    assert np.allclose(got["wide"], np.quantile(want_wide, probs))
+    assert got["single"] == [1.5, 1.5, 1.5]
+    direct = P.exact_quantiles(df, ["heavy", "wide"], probs)
+    assert np.allclose(direct["heavy"], got["heavy"]) and np.allclose(direct["wide"], got["wide"])

@@ -97,16 +97,23 @@ def prior_record(app: DataFrame, key: str = "fighter_id", order: list[str] = APP
     ])
 
 
-def prior_streaks(app: DataFrame, key: str = "fighter_id", order: list[str] = APPEARANCE_ORDER) -> DataFrame:
+def prior_streaks(app: DataFrame, key: str = "fighter_id", order: list[str] = APPEARANCE_ORDER,
+                  prior_count: str | None = None) -> DataFrame:
     """Current and longest win and losing streaks going into each appearance.
 
     With g the 1-based position of an appearance in the fighter's order, the
     current win streak before it is (g - 1) minus the position of the latest
     earlier non-win, and the longest is the greatest such run over earlier
     wins. A draw is neither a win nor a loss, so it ends both streaks.
+    ``prior_count`` names a column already holding the number of earlier
+    appearances in the same order (as ``prior_record`` gives), which saves
+    one pass.
     """
     r = F.col("result")
-    out = prior_aggregates(app, [key], order, [Agg("_g", "sum", F.lit(1).cast("long"))], include_current=True)
+    if prior_count:
+        out = app.withColumn("_g", F.col(prior_count) + 1)
+    else:
+        out = prior_aggregates(app, [key], order, [Agg("_g", "sum", F.lit(1).cast("long"))], include_current=True)
     out = prior_aggregates(out, [key], order, [
         Agg("_last_nonwin", "max", F.when(r != "win", F.col("_g"))),
         Agg("_last_nonloss", "max", F.when(r != "loss", F.col("_g"))),
@@ -138,28 +145,56 @@ METHOD_GROUPS = {
 def prior_method_record(app: DataFrame, key: str = "fighter_id", order: list[str] = APPEARANCE_ORDER,
                         groups: dict = METHOD_GROUPS) -> DataFrame:
     """wins_by_<group> and losses_by_<group> before each appearance."""
+    return prior_aggregates(app, [key], order, method_aggs(groups))
+
+
+def method_aggs(groups: dict = None) -> list[Agg]:
+    """Prior sums behind ``wins_by_<group>`` and ``losses_by_<group>``."""
     r, m = F.col("result"), F.col("method")
     aggs = []
     for outcome, word in (("win", "wins"), ("loss", "losses")):
-        for g, methods in groups.items():
+        for g, methods in (METHOD_GROUPS if groups is None else groups).items():
             aggs.append(Agg(f"{word}_by_{g}", "sum", _indicator((r == outcome) & m.isin(*methods))))
-    return prior_aggregates(app, [key], order, aggs)
+    return aggs
 
 
-def career_means(app: DataFrame, columns: list[str], key: str = "fighter_id",
-                 order: list[str] = APPEARANCE_ORDER, suffix: str = "_career") -> DataFrame:
-    """Mean of the non-null earlier values of each column, 0 when there are none."""
+def _value_sums(columns: list[str]) -> list[Agg]:
     aggs = []
     for c in columns:
         aggs.append(Agg(f"_s_{c}", "sum", F.col(c).cast("double")))
         aggs.append(Agg(f"_n_{c}", "sum", F.col(c).isNotNull().cast("long")))
-    out = prior_aggregates(app, [key], order, aggs)
-    out = out.withColumns({
+    return aggs
+
+
+def _career_from_sums(out: DataFrame, columns: list[str], suffix: str = "_career") -> DataFrame:
+    return out.withColumns({
         f"{c}{suffix}": F.when(F.col(f"_n_{c}") > 0, F.col(f"_s_{c}") / F.col(f"_n_{c}")).otherwise(F.lit(0.0))
         for c in columns})
+
+
+def _drop_sums(out: DataFrame, columns: list[str]) -> DataFrame:
     return out.drop(*[f"_s_{c}" for c in columns], *[f"_n_{c}" for c in columns])
 
 
+def career_means(app: DataFrame, columns: list[str], key: str = "fighter_id",
+                 order: list[str] = APPEARANCE_ORDER, suffix: str = "_career") -> DataFrame:
+    """Mean of the non-null earlier values of each column, 0 when there are none."""
+    out = prior_aggregates(app, [key], order, _value_sums(columns))
+    return _drop_sums(_career_from_sums(out, columns, suffix), columns)
+
+
+def prior_form(app: DataFrame, columns: list[str], ns: tuple[int, ...] = (3, 5), key: str = "fighter_id",
+               order: list[str] = APPEARANCE_ORDER, groups: dict | None = None) -> DataFrame:
+    """``prior_method_record``, ``career_means`` and ``recent_means`` together.
+
+    All three rest on prior sums in the same order, so one two-level pass
+    gives every sum, and the recent means reuse the career sums.
+    """
+    pri = prior_aggregates(app, [key], order, method_aggs(groups) + _value_sums(columns))
+    out = _recent_from_sums(_career_from_sums(pri, columns), columns, ns, key)
+    return _drop_sums(out, columns)
+
+
 def recent_means(app: DataFrame, columns: list[str], ns: tuple[int, ...] = (3, 5), key: str = "fighter_id",
                  order: list[str] = APPEARANCE_ORDER, row_keys: tuple[str, ...] = ("fight_id", "corner")) -> DataFrame:
     """``<col>_last<n>``: mean of the last ``n`` non-null earlier values (fewer if
@@ -171,11 +206,13 @@ def recent_means(app: DataFrame, columns: list[str], ns: tuple[int, ...] = (3, 5
     an equi-join on (fighter, column, index), which spreads even the busiest
     fighter over many partitions. Rows with c <= n need no lookup.
     """
-    aggs = []
-    for c in columns:
-        aggs.append(Agg(f"_s_{c}", "sum", F.col(c).cast("double")))
-        aggs.append(Agg(f"_n_{c}", "sum", F.col(c).isNotNull().cast("long")))
-    pri = prior_aggregates(app, [key], order, aggs)
+    pri = prior_aggregates(app, [key], order, _value_sums(columns))
+    return _drop_sums(_recent_from_sums(pri, columns, ns, key, row_keys), columns)
+
+
+def _recent_from_sums(pri: DataFrame, columns: list[str], ns: tuple[int, ...], key: str,
+                      row_keys: tuple[str, ...] = ("fight_id", "corner")) -> DataFrame:
+    """``<col>_last<n>`` from the prior sums ``_s_<col>`` and counts ``_n_<col>``."""
     lookup = (pri.select(key, F.explode(F.array(*[
         F.struct(F.lit(c).alias("_col"), (F.col(f"_n_{c}") + 1).alias("_j"),
                  (F.col(f"_s_{c}") + F.col(c).cast("double")).alias("_p")) for c in columns])).alias("_l"))
@@ -196,8 +233,7 @@ def recent_means(app: DataFrame, columns: list[str], ns: tuple[int, ...] = (3, 5
             means[f"{c}_last{n}"] = (F.when(cnt > n, (tot - F.col(f"_p_{c}_{n}")) / F.lit(float(n)))
                                      .when(cnt > 0, tot / cnt).otherwise(F.lit(0.0)))
     out = out.withColumns(means)
-    return out.drop(*[f"_s_{c}" for c in columns], *[f"_n_{c}" for c in columns],
-                    *[f"_p_{c}_{n}" for c in columns for n in ns])
+    return out.drop(*[f"_p_{c}_{n}" for c in columns for n in ns])
 
 
 def activity(app: DataFrame, key: str = "fighter_id", order: list[str] = APPEARANCE_ORDER,

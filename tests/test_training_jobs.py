@@ -52,3 +52,20 @@ def test_training_table_carries_prior_records(spark, sf001):
     built = T.build_training_table(spark, sf001)
     assert built.count() > 0
     assert built.filter(" OR ".join(f"`{c}` IS NULL" for c in built.columns)).count() == 0
+
+
+def test_fused_passes_equal_the_separate_operators(spark, odd):
+    dec = bout_jobs.appearances(spark, odd, "decided", with_rates=True)
+    cols = [f"rate_{n}" for n in B.RATE_NAMES]
+    feats = ([f"{w}_by_{g}" for w in ("wins", "losses") for g in H.METHOD_GROUPS]
+             + [f"{c}_career" for c in cols] + [f"{c}_last{n}" for c in cols for n in (3, 5)])
+    fused = H.prior_form(dec, cols).select("fight_id", "corner", *feats)
+    apart = H.recent_means(H.career_means(H.prior_method_record(dec), cols), cols).select("fight_id", "corner", *feats)
+    assert fused.count() == apart.count() == dec.count()
+    assert fused.exceptAll(apart).count() == 0 and apart.exceptAll(fused).count() == 0
+
+    rec = bout_jobs.appearances(spark, odd, "record")
+    streaks = ["current_win_streak", "current_lose_streak", "longest_win_streak", "longest_lose_streak"]
+    reused = H.prior_streaks(H.prior_record(rec), prior_count="total_fights").select("fight_id", "corner", *streaks)
+    alone = H.prior_streaks(rec).select("fight_id", "corner", *streaks)
+    assert reused.exceptAll(alone).count() == 0 and alone.exceptAll(reused).count() == 0

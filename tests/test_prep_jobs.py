@@ -108,3 +108,13 @@ def test_exact_quantiles_match_numpy_with_ties_and_nulls(spark):
     assert got["single"] == [1.5, 1.5, 1.5]
     direct = P.exact_quantiles(df, ["heavy", "wide"], probs)
     assert np.allclose(direct["heavy"], got["heavy"]) and np.allclose(direct["wide"], got["wide"])
+
+
+def test_split_dataset_is_stored_once_per_input(spark, sf0001, odd):
+    first, again = J.split_dataset(spark, sf0001), J.split_dataset(spark, sf0001)
+    assert first.inputFiles() == again.inputFiles()
+    other = J.split_dataset(spark, odd)
+    assert set(other.inputFiles()).isdisjoint(first.inputFiles())
+    fresh = P.stratified_split(J.dataset(spark, sf0001), test_size=J.TEST_SIZE, seed=J.SEED)
+    assert fresh.select("fight_id", "split").exceptAll(first.select("fight_id", "split")).count() == 0
+    assert first.count() == fresh.count()

@@ -173,3 +173,32 @@ def add_differences(df: DataFrame, stems: list[str], prefix: tuple[str, str] = (
 
 def round3(c: str) -> F.Column:
     return r3(F.col(c))
+
+
+def drop_debuts(bouts: DataFrame, count: str = "total_fights", prefix: tuple[str, str] = ("r_", "b_")) -> DataFrame:
+    """Bouts where both corners have an earlier recorded bout (``<corner>_<count>`` > 0)."""
+    red, blue = prefix
+    return bouts.filter((F.col(f"{red}{count}") > 0) & (F.col(f"{blue}{count}") > 0))
+
+
+def chronological(df: DataFrame, n: int | None = None, which: str = "first", date_col: str = "date",
+                  key_col: str = "fight_id", seed: int = 42) -> DataFrame:
+    """Rows in date order (nulls last, then by key): all of them, or the first,
+    last or a seeded sample of ``n``.
+
+    A bounded ``n`` is a top-n: Spark keeps n rows per task before merging.
+    The sample takes the n smallest seeded hashes of the key, so it does not
+    depend on partitioning.
+    """
+    order = [F.col(date_col).asc_nulls_last(), F.col(key_col).asc()]
+    if n is None:
+        return df.orderBy(*order)
+    if which == "first":
+        picked = df.orderBy(*order).limit(n)
+    elif which == "last":
+        picked = df.orderBy(F.col(date_col).desc_nulls_first(), F.col(key_col).desc()).limit(n)
+    elif which == "sample":
+        picked = df.orderBy(F.xxhash64(F.lit(seed), F.col(key_col)), F.col(key_col)).limit(n)
+    else:
+        raise ValueError(f"which must be 'first', 'last' or 'sample', not {which!r}")
+    return picked.orderBy(*order)

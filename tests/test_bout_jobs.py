@@ -1,5 +1,6 @@
 import pytest
 
+from cornerstat.operators import bouts as B
 from cornerstat.plans import bout_jobs as J
 from tests.oracle import assert_same
 
@@ -33,3 +34,20 @@ def test_matches_sql_on_sample(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_drop_debuts_and_chronological_order(spark):
+    import datetime as dt
+
+    d = dt.date
+    rows = [("f3", d(2020, 1, 1), 1, 0), ("f1", d(2019, 5, 1), 2, 3), ("f2", d(2020, 1, 1), 4, 1),
+            ("f4", None, 5, 5), ("f0", d(2018, 1, 1), 0, 0)]
+    df = spark.createDataFrame(rows, "fight_id string, date date, r_total_fights int, b_total_fights int")
+    assert sorted(r.fight_id for r in B.drop_debuts(df).collect()) == ["f1", "f2", "f4"]
+    order = [r.fight_id for r in B.chronological(df).collect()]
+    assert order == ["f0", "f1", "f2", "f3", "f4"]
+    assert [r.fight_id for r in B.chronological(df, 2).collect()] == ["f0", "f1"]
+    assert [r.fight_id for r in B.chronological(df, 2, "last").collect()] == ["f3", "f4"]
+    sample = [r.fight_id for r in B.chronological(df, 3, "sample").collect()]
+    assert len(sample) == 3 and sample == [f for f in order if f in sample]
+    assert sample == [r.fight_id for r in B.chronological(df.repartition(3), 3, "sample").collect()]

@@ -202,3 +202,18 @@ def chronological(df: DataFrame, n: int | None = None, which: str = "first", dat
     else:
         raise ValueError(f"which must be 'first', 'last' or 'sample', not {which!r}")
     return picked.orderBy(*order)
+
+
+def fighter_timeline(bouts: DataFrame, fighters: DataFrame, id_col: str = "fighter_id",
+                     n: int | None = None, which: str = "first") -> DataFrame:
+    """Bouts of the given fighters in either corner, in date order.
+
+    ``fighters`` is a table of ids (column ``id_col``); each bout is kept once
+    even when both corners are listed. Matching is a semi join on each
+    corner, so the id table may be as large as the bout table.
+    """
+    ids = fighters.select(F.col(id_col).alias("_fid")).distinct()
+    red = bouts.join(ids, F.col("r_id") == F.col("_fid"), "left_semi")
+    blue = bouts.join(ids, F.col("b_id") == F.col("_fid"), "left_semi")
+    both = red.unionByName(blue).dropDuplicates(["fight_id"])
+    return chronological(both, n, which)

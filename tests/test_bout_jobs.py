@@ -51,3 +51,17 @@ def test_drop_debuts_and_chronological_order(spark):
     sample = [r.fight_id for r in B.chronological(df, 3, "sample").collect()]
     assert len(sample) == 3 and sample == [f for f in order if f in sample]
     assert sample == [r.fight_id for r in B.chronological(df.repartition(3), 3, "sample").collect()]
+
+
+def test_fighter_timeline_keeps_each_bout_once(spark):
+    import datetime as dt
+
+    d = dt.date
+    rows = [("f1", d(2020, 1, 1), "a", "b"), ("f2", d(2019, 1, 1), "c", "a"), ("f3", d(2021, 1, 1), "b", "c"),
+            ("f4", d(2018, 1, 1), "a", "c"), ("f5", d(2022, 1, 1), "d", "e")]
+    bouts = spark.createDataFrame(rows, "fight_id string, date date, r_id string, b_id string")
+    ids = spark.createDataFrame([("a",), ("c",), ("c",)], "fighter_id string")
+    got = [r.fight_id for r in B.fighter_timeline(bouts, ids).collect()]
+    want = sorted((r for r in rows if r[2] in ("a", "c") or r[3] in ("a", "c")), key=lambda r: r[1])
+    assert got == [r[0] for r in want]
+    assert [r.fight_id for r in B.fighter_timeline(bouts, ids, n=2, which="last").collect()] == ["f1", "f3"]

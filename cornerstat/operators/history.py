@@ -6,8 +6,11 @@ by fighter would put every bout of a very active fighter into one task; one
 fighter may hold a large share of all rows. So the prior aggregates here are
 computed in two levels:
 
-1. inside ``(fighter, chunk)`` partitions, where a chunk is a span of days
-   (``chunk_days``), a running window gives the in-chunk part;
+1. inside ``(fighter, chunk)`` partitions, a running window gives the
+   in-chunk part. A chunk is a run of whole days holding about
+   ``chunk_rows`` of the fighter's rows (from per-(fighter, day) counts), so
+   no task holds more than that beyond one day of one fighter; without a key
+   it is a fixed span of days (``chunk_days``);
 2. a grouped aggregate per ``(fighter, chunk)`` (partially aggregated before
    its shuffle) gives chunk totals, and a window over that small table gives
    the carry-in from all earlier chunks, which is joined back.
@@ -28,6 +31,7 @@ from pyspark.sql import functions as F
 # Rows with a null date sort after every dated row.
 NULL_DATE_KEY = 100_000_000
 DEFAULT_CHUNK_DAYS = 365
+DEFAULT_CHUNK_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -41,10 +45,27 @@ class Agg:
 _AGG_FUNCS = {"sum": F.sum, "max": F.max, "min": F.min}
 
 
-def with_order_keys(df: DataFrame, date_col: str = "date", chunk_days: int = DEFAULT_CHUNK_DAYS) -> DataFrame:
-    """Add ``_dk`` (day number, nulls last) and ``_chunk`` (span of days)."""
+def with_order_keys(df: DataFrame, date_col: str = "date", chunk_days: int = DEFAULT_CHUNK_DAYS,
+                    key: str | None = None, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Add ``_dk`` (day number, nulls last) and ``_chunk``.
+
+    With ``key``, a chunk is a run of the key's days: the chunk of a day is
+    the key's row count on earlier days divided by ``chunk_rows``. The counts
+    come from a grouped count per (key, day), partially aggregated before its
+    shuffle, and a window over each key's distinct days (bounded by the
+    calendar, not by the rows). Without ``key`` a chunk is ``chunk_days``.
+    """
     dk = F.coalesce(F.unix_date(F.col(date_col)), F.lit(NULL_DATE_KEY))
-    return df.withColumn("_dk", dk).withColumn("_chunk", F.floor(F.col("_dk") / F.lit(chunk_days)).cast("long"))
+    out = df.withColumn("_dk", dk)
+    if key is None:
+        return out.withColumn("_chunk", F.floor(F.col("_dk") / F.lit(chunk_days)).cast("long"))
+    earlier = Window.partitionBy(key).orderBy("_dk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (out.groupBy(key, "_dk").agg(F.count(F.lit(1)).alias("_day_rows"))
+              .select(key, "_dk", F.floor(F.coalesce(F.sum("_day_rows").over(earlier), F.lit(0))
+                                          / F.lit(chunk_rows)).cast("long").alias("_chunk")))
+    # A null key matches no chunk row; all its rows then share chunk 0.
+    return (out.join(chunks, [key, "_dk"], "left")
+            .withColumn("_chunk", F.coalesce(F.col("_chunk"), F.lit(0).cast("long"))))
 
 
 def prior_aggregates(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],

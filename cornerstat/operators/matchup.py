@@ -245,7 +245,7 @@ def legacy_activity(legacy: DataFrame, last_fill: int = 180, win_fill: int = 246
     app = rows.select("_date", "RedFighter", "BlueFighter", F.inline(F.array(side("Red"), side("Blue"))))
     steps = (app.groupBy("_key", "_date", "RedFighter", "BlueFighter")
              .agg(F.count(F.lit(1)).alias("_n"), F.max(F.coalesce("_won", F.lit(False))).alias("_won")))
-    steps = with_order_keys(steps, "_date")
+    steps = with_order_keys(steps, "_date", key="_key")
     order = ["_dk", "RedFighter", "BlueFighter"]
     d = F.col("_date")
     steps = prior_aggregates(steps, ["_key"], order, [

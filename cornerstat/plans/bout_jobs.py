@@ -90,8 +90,12 @@ def appearances(spark: SparkSession, root: str, population: str = "all",
     return appearances_of(load_bouts(spark, root), population, with_rates)
 
 
-def appearances_of(bouts: DataFrame, population: str = "all", with_rates: bool = False) -> DataFrame:
-    """Appearances of one population of a bout table; see ``appearances``."""
+def appearances_of(bouts: DataFrame, population: str = "all", with_rates: bool = False,
+                   chunk_rows: int = H.DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Appearances of one population of a bout table; see ``appearances``.
+
+    ``chunk_rows`` bounds the rows of one fighter that a history window
+    handles in one partition (see ``operators.history``)."""
     if population == "record":
         bouts = bouts.filter(F.col("label").isin(0, 1, 2))
     elif population == "decided":
@@ -100,7 +104,7 @@ def appearances_of(bouts: DataFrame, population: str = "all", with_rates: bool =
     if with_rates:
         bouts = B.add_bout_rates(bouts)
         stems = stems + tuple(f"rate_{n}" for n in B.RATE_NAMES)
-    return H.with_order_keys(R.to_appearances(bouts, stems=stems))
+    return H.with_order_keys(R.to_appearances(bouts, stems=stems), key="fighter_id", chunk_rows=chunk_rows)
 
 
 KEYS = ["fight_id", "corner", "fighter_id"]

@@ -125,7 +125,8 @@ class PriorRecordStream(BoutTableStream):
         touched = (self.logs["bout_details"].log().join(ids, "fight_id", "left_semi")
                    .select(F.explode(F.array("r_id", "b_id")).alias("fighter_id")).distinct())
         bouts = self.bouts().filter(F.col("label").isin(0, 1, 2))
-        app = H.with_order_keys(R.to_appearances(bouts)).join(touched, "fighter_id", "left_semi")
+        app = H.with_order_keys(R.to_appearances(bouts).join(touched, "fighter_id", "left_semi"),
+                                key="fighter_id")
         rows = H.prior_record(app).select(*RECORD_COLUMNS)
         # A marker row per touched fighter makes an empty history a generation too.
         markers = touched.select(*[F.lit(None).cast("string").alias(c) for c in ("fight_id", "corner")],

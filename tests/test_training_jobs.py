@@ -69,3 +69,30 @@ def test_fused_passes_equal_the_separate_operators(spark, odd):
     reused = H.prior_streaks(H.prior_record(rec), prior_count="total_fights").select("fight_id", "corner", *streaks)
     alone = H.prior_streaks(rec).select("fight_id", "corner", *streaks)
     assert reused.exceptAll(alone).count() == 0 and alone.exceptAll(reused).count() == 0
+
+
+def test_row_chunks_give_the_same_history_as_day_chunks(spark, odd, sf001, tmp_path):
+    from cornerstat.operators import reshape as R
+
+    cols = [f"rate_{n}" for n in B.RATE_NAMES]
+
+    def history(app):
+        out = H.prior_streaks(H.prior_record(app), prior_count="total_fights")
+        return H.activity(H.prior_form(out, cols)).drop("_dk", "_chunk")
+
+    for i, root in enumerate((odd, sf001)):
+        bouts = B.add_bout_rates(bout_jobs.load_bouts(spark, root))
+        base = R.to_appearances(bouts, stems=R.APPEARANCE_STATS + tuple(cols))
+        assert H.with_order_keys(base, key="fighter_id", chunk_rows=2).agg(F.max("_chunk")).first()[0] > 3
+        history(H.with_order_keys(base, chunk_days=30)).write.parquet(str(tmp_path / f"days{i}"))
+        history(H.with_order_keys(base, key="fighter_id", chunk_rows=2)).write.parquet(str(tmp_path / f"rows{i}"))
+        a = spark.read.parquet(str(tmp_path / f"days{i}"))
+        b = spark.read.parquet(str(tmp_path / f"rows{i}"))
+        joined = a.alias("a").join(b.alias("b"), ["fight_id", "corner"])
+        assert a.count() == b.count() == joined.count()
+        for c, kind in a.dtypes:
+            if c in ("fight_id", "corner"):
+                continue
+            x, y = F.col(f"a.`{c}`"), F.col(f"b.`{c}`")
+            same = (F.abs(x - y) <= 1e-9) | (x.isNull() & y.isNull()) if kind == "double" else x.eqNullSafe(y)
+            assert joined.filter(~same).count() == 0, c

@@ -17,8 +17,8 @@ computed in two levels:
 
 Sums, counts, minima and maxima combine exactly across the two levels, so the
 result equals the single-window definition. Day-range counts (bouts in the
-last 365 days) use the same chunks with a halo of copied rows from the end of
-the previous chunk instead.
+last 365 days) run their range window over one row per (fighter, day), a
+table bounded by the calendar, and join the counts back.
 """
 
 from __future__ import annotations
@@ -289,35 +289,26 @@ def activity(app: DataFrame, key: str = "fighter_id", order: list[str] = APPEARA
 
 
 def recent_counts(app: DataFrame, keys: list[str], date_col: str = "date", spans: tuple[int, ...] = (365, 183),
-                  weight: Column | None = None, block_days: int = 1461) -> DataFrame:
+                  weight: Column | None = None) -> DataFrame:
     """``fights_last_<n>``: earlier appearances 1..n days before this date.
 
     Same-day and later rows never count; a null date gives 0 and is never
-    counted. Rows are split into ``(key, block)`` partitions of ``block_days``
-    days. Each partition also receives copies of the previous block's last
-    ``max(spans)`` days (the halo), so a range window inside the partition sees
-    every row it needs; the copies are counted but not emitted.
-    ``weight`` counts a row more than once (a pre-grouped row of copies).
+    counted. Rows are first summed per (key, day), partially before the
+    shuffle. The range window then runs over those day rows, whose number
+    per key is bounded by the calendar rather than by the key's rows, and the
+    counts are joined back by (key, day). ``weight`` counts a row more than
+    once (a pre-grouped row of copies).
     """
-    span = max(spans)
-    if span >= block_days:
-        raise ValueError("block_days must exceed the longest span")
     w = F.lit(1).cast("long") if weight is None else weight.cast("long")
-    day = F.unix_date(F.col(date_col))
-    base = app.withColumn("_day", day).withColumn("_w", w).withColumn(
-        "_block", F.floor(F.col("_day") / F.lit(block_days)).cast("long"))
-    dated = base.filter(F.col("_day").isNotNull())
-    halo = (dated.filter(F.col("_day") >= (F.col("_block") + 1) * block_days - span)
-            .withColumn("_block", F.col("_block") + 1).withColumn("_halo", F.lit(True)))
-    own = dated.withColumn("_halo", F.lit(False))
-    both = own.unionByName(halo)
-    win = Window.partitionBy(*keys, "_block").orderBy("_day")
-    counted = both.withColumns({
-        f"fights_last_{n}": F.coalesce(F.sum("_w").over(win.rangeBetween(-n, -1)), F.lit(0)).cast("long")
-        for n in spans}).filter(~F.col("_halo"))
-    undated = base.filter(F.col("_day").isNull()).withColumns(
-        {f"fights_last_{n}": F.lit(0).cast("long") for n in spans})
-    return counted.drop("_halo").unionByName(undated).drop("_day", "_w", "_block")
+    base = app.withColumn("_day", F.unix_date(F.col(date_col)))
+    per_day = base.filter(F.col("_day").isNotNull()).groupBy(*keys, "_day").agg(F.sum(w).alias("_w"))
+    win = Window.partitionBy(*keys).orderBy("_day")
+    names = [f"fights_last_{n}" for n in spans]
+    counts = per_day.select(*keys, "_day", *[
+        F.sum("_w").over(win.rangeBetween(-n, -1)).cast("long").alias(name) for n, name in zip(spans, names)])
+    out = base.join(counts, [*keys, "_day"], "left")
+    return (out.withColumns({name: F.coalesce(F.col(name), F.lit(0).cast("long")) for name in names})
+            .select(*app.columns, *names))
 
 
 def yearly_last(app: DataFrame, key: str = "fighter_id", date_col: str = "date",

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from cornerstat.operators import bouts as B
 from cornerstat.plans import bout_jobs as J
@@ -65,3 +66,24 @@ def test_fighter_timeline_keeps_each_bout_once(spark):
     want = sorted((r for r in rows if r[2] in ("a", "c") or r[3] in ("a", "c")), key=lambda r: r[1])
     assert got == [r[0] for r in want]
     assert [r.fight_id for r in B.fighter_timeline(bouts, ids, n=2, which="last").collect()] == ["f1", "f3"]
+
+
+def test_recent_counts_match_brute_force(spark):
+    import datetime as dt
+
+    from cornerstat.operators import history as H
+
+    base = dt.date(2020, 1, 1)
+    days = [0, 0, 10, 183, 184, 365, 366, 366, 700, None, 5]
+    keys = ["a", "a", "a", "a", "a", "a", "a", "a", "a", "a", None]
+    rows = [(i, k, None if d is None else base + dt.timedelta(days=d), 1 + i % 3)
+            for i, (k, d) in enumerate(zip(keys, days))]
+    df = spark.createDataFrame(rows, "rid int, k string, date date, w int")
+    got = {r.rid: (r.fights_last_365, r.fights_last_183)
+           for r in H.recent_counts(df, ["k"], weight=F.col("w")).collect()}
+    for rid, k, d, _ in rows:
+        want = []
+        for n in (365, 183):
+            want.append(0 if d is None or k is None else sum(
+                w for _, k2, d2, w in rows if k2 == k and d2 is not None and 1 <= (d - d2).days <= n))
+        assert got[rid] == tuple(want), (rid, got[rid], want)

@@ -70,6 +70,11 @@ def stored(df: DataFrame, name: str = "table") -> DataFrame:
     spark = df.sparkSession
     path = fresh_dir(spark, name)
     df.write.parquet(path)
+    drop_at_end(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def drop_at_end(spark: SparkSession, path: str) -> None:
+    """Marks an existing folder, made by ``fresh_dir``'s caller, for removal when the application ends."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
-    return spark.read.schema(df.schema).parquet(path)

@@ -22,7 +22,7 @@ from cornerstat.sources.tables import read_table
 
 BUCKETS = 1 << 18
 #: Labelled documents to learn from, at most; more would barely move the weights.
-TRAIN_ROWS = 20_000
+TRAIN_ROWS = 6_000
 LONG_WORD = 9
 
 _TOKEN = re.compile(r"[^\W_]+|[^\w\s]|\n")
@@ -47,7 +47,7 @@ def features(text: str | None, hashes: _Hashes) -> np.ndarray:
     return np.concatenate([h, pairs ^ (pairs >> 21)]) % (BUCKETS - 1)
 
 
-def learn(texts: list[str | None], labels: list[int], passes: int = 4, alpha: float = 0.5, beta: float = 1.0,
+def learn(texts: list[str | None], labels: list[int], passes: int = 3, alpha: float = 0.5, beta: float = 1.0,
           l1: float = 0.02, l2: float = 0.1, seed: int = 3) -> np.ndarray:
     """Weights after ``passes`` over the examples in seeded orders."""
     hashes = _Hashes()

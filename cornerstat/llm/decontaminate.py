@@ -103,17 +103,18 @@ class SuffixArray:
         return low
 
 
-def search(shard: list[list[bytes]], items: list[tuple[int | None, list[bytes]]], vocabulary: dict[bytes, int],
+def search(shard: list[np.ndarray], items: list[tuple[int | None, list[bytes]]], vocabulary: dict[bytes, int],
            window: int) -> list[tuple[list, list, list]]:
     """Per document: covered word spans, ids of items with an occurring window, and longest matches.
 
+    Documents are arrays of word numbers, 0 for words that no item has.
     A match is (item id or -1, first word in the document, words).
     """
     sizes = np.array([len(d) for d in shard], np.int64)
     starts = np.concatenate([[0], np.cumsum(sizes + 1)])
     ids = np.zeros(starts[-1], np.int32)
     for at, doc in zip(starts, shard):
-        ids[at:at + len(doc)] = [vocabulary.get(w, 0) for w in doc]
+        ids[at:at + len(doc)] = doc
     suffixes = SuffixArray(ids, len(vocabulary), window)
     words = np.array([vocabulary[w] for _, item in items for w in [*item, None]], np.int32)
     first = np.concatenate([[0], np.cumsum([len(item) + 1 for _, item in items])])
@@ -188,7 +189,11 @@ def _searcher(docs: DataFrame, items: list, window: int):
     def run(batches) -> Iterator[list]:
         items, vocabulary = shared.value
 
-        def results(held: list[list[list[bytes]]]):
+        def numbers(text: bytes | None) -> np.ndarray:
+            found = split_words(text)
+            return np.fromiter((vocabulary.get(w, 0) for w in found), np.int32, len(found))
+
+        def results(held: list[list[np.ndarray]]):
             flat = [d for batch in held for d in batch]
             found = iter(search(flat, items, vocabulary, window) if items else [([], [], [])] * len(flat))
             for batch in held:
@@ -198,7 +203,7 @@ def _searcher(docs: DataFrame, items: list, window: int):
 
         held, size = [], 0
         for (texts,) in batches:
-            held.append([split_words(t) for t in texts.to_pylist()])
+            held.append([numbers(t) for t in texts.to_pylist()])
             size += sum(map(len, held[-1]))
             if size >= SHARD_WORDS:
                 yield from results(held)

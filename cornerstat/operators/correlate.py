@@ -33,10 +33,14 @@ def pearson_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
     vec = VectorAssembler(inputCols=columns, outputCol="_features").transform(
         df.select(*[F.col(c).cast("double").alias(c) for c in columns]))
     matrix = Correlation.corr(vec, "_features", "pearson").first()[0].toArray().tolist()
-    for i in range(len(columns)):
-        if not math.isnan(matrix[i][i]):
-            matrix[i][i] = 1.0
-    return pairs_from_matrix(df.sparkSession, columns, matrix)
+    return pairs_from_matrix(df.sparkSession, columns, blank_constant(df, columns, matrix))
+
+
+def blank_constant(df: DataFrame, columns: list[str], matrix: list[list[float]]) -> list[list[float]]:
+    """The matrix with NaN wherever a constant column takes part, and an exact 1 on the rest of the diagonal."""
+    varies = df.agg(*[F.coalesce(F.min(c) < F.max(c), F.lit(False)) for c in columns]).first()
+    return [[math.nan if not (varies[i] and varies[j]) else 1.0 if i == j else v for j, v in enumerate(row)]
+            for i, row in enumerate(matrix)]
 
 
 def pearson_pairs_by_aggregate(df: DataFrame, columns: list[str]) -> DataFrame:

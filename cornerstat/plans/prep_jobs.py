@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from cornerstat.operators import bouts as B
 from cornerstat.operators import prepare as P
-from cornerstat.operators.correlate import pairs_from_matrix, pearson_pairs, qualifying_submatrix, strongest_pairs
+from cornerstat.operators.correlate import blank_constant, pairs_from_matrix, pearson_pairs, qualifying_submatrix, strongest_pairs
 from cornerstat.operators.kendall import kendall_pairs
 from cornerstat.plans.bout_jobs import BOUTS_SQL, _rate_sql, load_bouts
-from cornerstat.session import fresh_dir
+from cornerstat.session import stored
 from cornerstat.sources.tables import read_table
 
 RATE_COLUMNS = [f"{c}_rate_{n}" for c in B.CORNERS for n in B.RATE_NAMES]
@@ -41,30 +41,13 @@ def dataset(spark: SparkSession, root: str) -> DataFrame:
     return dataset_with_nulls(spark, root).dropna()
 
 
-# Stored split datasets of this process: (application, root, input files) -> path.
-_STORED_SPLITS: dict[tuple, str] = {}
-
-
 def split_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """The modelling dataset with its ``split`` column, written once and read back.
+    """The modelling dataset with its ``split`` column, written once for the calling job and read back.
 
-    Later stages (fitting, applying, correlating) all reuse the assignment;
-    storing it cuts the lineage so a lost executor does not redo the split.
-    Within one application it is written once per set of input files: every
-    job over the same tables reads the stored copy, and a changed table (new
-    files) gets a fresh split.
+    Fitting, applying and correlating then reuse one assignment, and a lost
+    executor does not redo the split. Each call reads the tables as they are.
     """
-    from cornerstat.plans.legacy_jobs import store
-
-    inputs = tuple(sorted(f for t in ("bout_details", "bout_results", "fighter_profiles")
-                          for f in read_table(spark, root, t).inputFiles()))
-    key = (spark.sparkContext.applicationId, root, inputs)
-    path = _STORED_SPLITS.get(key)
-    if path is None:
-        path = fresh_dir(spark, "split_dataset")
-        store(spark, P.stratified_split(dataset(spark, root), test_size=TEST_SIZE, seed=SEED), "split_dataset", path)
-        _STORED_SPLITS[key] = path
-    return spark.read.parquet(path)
+    return stored(P.stratified_split(dataset(spark, root), test_size=TEST_SIZE, seed=SEED), "split-dataset")
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
@@ -183,7 +166,7 @@ def spearman_correlation(spark: SparkSession, root: str) -> DataFrame:
     train = _train_rows(spark, root)
     vec = VectorAssembler(inputCols=NUMERIC_COLUMNS, outputCol="_features").transform(train)
     matrix = Correlation.corr(vec, "_features", "spearman").first()[0].toArray().tolist()
-    return pairs_from_matrix(spark, NUMERIC_COLUMNS, matrix)
+    return pairs_from_matrix(spark, NUMERIC_COLUMNS, blank_constant(train, NUMERIC_COLUMNS, matrix))
 
 
 def kendall_correlation(spark: SparkSession, root: str) -> DataFrame:

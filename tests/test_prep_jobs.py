@@ -110,11 +110,22 @@ def test_exact_quantiles_match_numpy_with_ties_and_nulls(spark):
     assert np.allclose(direct["heavy"], got["heavy"]) and np.allclose(direct["wide"], got["wide"])
 
 
-def test_split_dataset_is_stored_once_per_input(spark, sf0001, odd):
-    first, again = J.split_dataset(spark, sf0001), J.split_dataset(spark, sf0001)
-    assert first.inputFiles() == again.inputFiles()
-    other = J.split_dataset(spark, odd)
-    assert set(other.inputFiles()).isdisjoint(first.inputFiles())
-    fresh = P.stratified_split(J.dataset(spark, sf0001), test_size=J.TEST_SIZE, seed=J.SEED)
-    assert fresh.select("fight_id", "split").exceptAll(first.select("fight_id", "split")).count() == 0
-    assert first.count() == fresh.count()
+def test_split_follows_tables_replaced_in_place(spark, sf001, odd, tmp_path):
+    names = ("bout_details", "bout_results", "fighter_profiles")
+    for root in (sf001, odd):
+        for name in names:
+            spark.read.parquet(f"{root}/{name}.parquet").coalesce(1).write.mode("overwrite").parquet(
+                f"{tmp_path}/{name}.parquet")
+        want = J.dataset(spark, root).select("fight_id")
+        got = J.split_dataset(spark, str(tmp_path)).select("fight_id")
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_constant_column_has_no_correlation(spark):
+    from cornerstat.operators.correlate import pearson_pairs
+
+    df = spark.createDataFrame([(1.0, 5.0, 2.0), (2.0, 5.0, 1.0), (4.0, 5.0, 3.0)], "a double, b double, c double")
+    r = {(x.col_a, x.col_b): x.r for x in pearson_pairs(df, ["a", "b", "c"]).collect()}
+    assert r["a", "a"] == 1.0 and r["a", "c"] is not None
+    assert all(v is None for k, v in r.items() if "b" in k)
+

@@ -79,6 +79,26 @@ def links(distinct: DataFrame) -> DataFrame:
     return out.join(home, ["half", "cell"]).where(near & (F.col("a") != F.col("b"))).select("a", "b")
 
 
+def grouped(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS
+            ) -> DataFrame:
+    """Per row: ``doc_id``, ``version`` (hash of the text), ``fingerprint``, ``component_id`` and ``root``.
+
+    ``root`` is one fingerprint of the group; it names groups without any id too.
+    """
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("version"),
+                       F.col(text_col).cast("binary").alias("text"))
+    marked = stored(fingerprints(rows, "text", shingle_words).select("row.doc_id", "row.version", "fingerprint"),
+                    "fingerprints")
+    first = marked.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("doc_id").alias("first"))
+    roots = connected_components(links(first.select("fp")))
+    linked = first.join(roots, first["fp"] == roots["node"])
+    smallest = linked.groupBy("root").agg(F.min("first").alias("component_id"))
+    named = stored(linked.join(smallest, "root").select("fp", "component_id", "root"), "linked")
+    own = first.join(named, "fp", "left").select("fp", F.coalesce("component_id", "first").alias("component_id"),
+                                                 F.coalesce("root", "fp").alias("root"))
+    return marked.join(own, F.col("fingerprint") == F.col("fp")).drop("fp")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id reachable over links.
@@ -87,29 +107,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows get equal results. Rows without an id get a component, but never name
     one unless no linked row has an id. An empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    marked = stored(fingerprints(rows.select("doc_id", F.col("text").cast("binary").alias("text")), "text", shingle_words)
-                    .select("row.doc_id", "fingerprint"), "fingerprints")
-    first = marked.groupBy(F.col("fingerprint").alias("fp")).agg(F.min("doc_id").alias("first"))
-    roots = connected_components(links(first.select("fp")))
-    linked = first.join(roots, first["fp"] == roots["node"])
-    smallest = linked.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = stored(linked.join(smallest, "root").select("fp", "component_id"), "linked")
-    own = first.join(named, "fp", "left").select("fp", F.coalesce("component_id", "first").alias("component_id"))
-    return marked.join(own, F.col("fingerprint") == F.col("fp")).select("doc_id", "fingerprint", "component_id")
+    return grouped(docs, id_col, text_col, shingle_words).select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``docs`` with one row for each group of near-duplicates, the one with the smallest id.
 
-    Of repeated rows with that id one stays. Rows without an id can't be told
-    apart and all stay.
+    Rows without an id come last in their group. Different texts under one id
+    are judged apart, and of repeated rows one stays.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words)
-    keep = found.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(keep, id_col, "left_semi").dropDuplicates([id_col]).unionByName(
-        docs.where(F.col(id_col).isNull()))
+    found = grouped(docs, id_col, text_col, shingle_words)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")).alias("first")
+    chosen = stored(found.groupBy("root").agg(first).select("first.doc_id", "first.version"), "chosen")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    kept = rows.join(chosen, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_hash") == F.col("version")), "left_semi")
+    return kept.dropDuplicates(["id", "text_hash"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cornerstat.llm.page_text import article_digest, text_digest
+from cornerstat.llm.urls import host_of, path_of
 from cornerstat.session import stored
 from cornerstat.sources.tables import read_table
 
@@ -26,17 +28,6 @@ MAX_BAD = 0.5
 Z = 1.645
 
 
-def host_of(url: Column) -> Column:
-    """What stands between the first ``://`` and the next ``/``, ``?`` or ``#``, with A-Z lower-cased."""
-    host = F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://([^/?#]*)", 1)
-    return F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
-def path_of(url: Column) -> Column:
-    """What follows the host up to ``?`` or ``#``."""
-    return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
-
-
 def longest_rule(host: Column, path: Column, rules=RULES) -> Column:
     """The longest fitting rule as a struct of ``rule`` and ``verdict``; null if none fits."""
     out = None
@@ -118,7 +109,20 @@ def filter_urls(pages: DataFrame, labels: DataFrame, rules=RULES, max_bad: float
         F.coalesce("fits.verdict", method).alias("verdict"), "bad", "bad_low")
 
 
+def page_labels(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``page_id`` and ``bad`` for the pages whose article is the text of a labelled document.
+
+    Page ids and document ids are unrelated, so texts are compared by digest,
+    white space aside. A text that several documents share is bad if any label says so.
+    """
+    marked = docs.join(labels.where("quality IS NOT NULL"), "doc_id").select(
+        text_digest(F.col("text")).alias("digest"), (1 - F.col("quality")).alias("bad"))
+    known = stored(marked.groupBy("digest").agg(F.max("bad").alias("bad")), "labelled-texts")
+    return article_digest(pages).join(known, "digest").select("page_id", "bad")
+
+
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
-    """Verdicts on all crawled pages; pages whose text is labelled as of low quality count as bad."""
-    labels = read_table(spark, root, "labels").select(F.col("doc_id").alias("page_id"), (1 - F.col("quality")).alias("bad"))
-    return filter_urls(read_table(spark, root, "pages").select("page_id", "url"), labels)
+    """Verdicts on all crawled pages; pages with a text labelled as of low quality count as bad."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    labels = page_labels(pages, read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return filter_urls(pages, labels)

@@ -69,6 +69,11 @@ def test_near_duplicates_match_all_pairs(spark, docs):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.where("doc_id IN (1, 2)").collect()) == [1]
     assert simhash.near_duplicates(docs.limit(0)).isEmpty()
+    # One id with two texts: the copy goes, the other text stays; so does the only one of the copies without an id.
+    odd = spark.createDataFrame([(1, PROSE), (2, PROSE), (2, LONG), (None, LONG), (None, "odd one"), (None, "odd one")],
+                                "doc_id long, text string")
+    assert sorted(map(tuple, simhash.keep_one_of_each(odd).collect()), key=str) == sorted(
+        [(1, PROSE), (2, LONG), (None, "odd one")], key=str)
 
 
 @pytest.mark.parametrize("block_bytes", [32_000_000, 60])
@@ -154,6 +159,15 @@ def test_url_rules_and_reputation(spark):
     assert url_reputation.filter_urls(pages.limit(0), labels.limit(0)).isEmpty()
 
 
+def test_page_labels_follow_the_text(spark):
+    pages = spark.createDataFrame([
+        (1, "u", "<article><h1>Head</h1><p>some  good<br>text</p></article>"), (2, "u", "<article><h1>H</h1><p>bad text"),
+        (3, "u", "<article><h1>H</h1><p>other"), (4, "u", None)], "page_id long, url string, html string")
+    docs = spark.createDataFrame([(7, "some good\ntext"), (1, "bad text"), (8, None), (9, "bad text")], "doc_id long, text string")
+    labels = spark.createDataFrame([(7, 1), (1, 1), (9, 0), (8, 0)], "doc_id long, quality int")
+    assert sorted(map(tuple, url_reputation.page_labels(pages, docs, labels).collect())) == [(1, 0), (2, 1)]
+
+
 def test_repeated_passages_stay_once(spark):
     passage = " ".join(WORDS * 3)
     rows = [(1, f"first\n{passage}\nlast"), (2, f"own\n{passage.upper()}\n\nshort"), (3, "own\nshort"), (4, None), (5, "")]

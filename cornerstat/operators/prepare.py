@@ -18,8 +18,6 @@ from pyspark.sql import types as T
 TRAIN, TEST = "train", "test"
 # A split key's leading hex digits pick one of 16**4 bins for exact selection.
 BIN_HEX_DIGITS = 4
-# The rows of the cut bins are broadcast when the histogram proves them this few.
-BROADCAST_ROWS = 200_000
 
 
 # --- split -------------------------------------------------------------------
@@ -94,10 +92,6 @@ def stratified_split(df: DataFrame, label_col: str = "label", key_col: str = "fi
               .withColumn("_r", F.row_number().over(Window.partitionBy(label_col).orderBy("_key", key_col)))
               .filter(F.col("_r") <= F.col("_cut_take"))
               .select(key_col, F.lit(True).alias("_take")))
-    cut_rows = sum(n for label, rows in bins.items() for b, n in rows
-                   if any(label == c[0] and b == c[1] for c in cuts))
-    if cut_rows <= BROADCAST_ROWS:
-        ranked = F.broadcast(ranked)
     test = (F.col("_bin") < F.col("_cut_bin")) | F.col("_take").isNotNull()
     return (joined.join(ranked, key_col, "left")
             .select(*df.columns, F.when(test, F.lit(TEST)).otherwise(F.lit(TRAIN)).alias("split")))
@@ -211,7 +205,7 @@ BRACKET_ROWS = 100_000
 
 
 def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], accuracy: int = 10_000,
-                    bracket_rows: int = BRACKET_ROWS, max_rounds: int = 12) -> dict[str, list]:
+                    bracket_rows: int = BRACKET_ROWS) -> dict[str, list]:
     """Exact quantiles of every column with linear interpolation between the
     two nearest ranks (position (n - 1) p over the non-null values).
 
@@ -219,7 +213,9 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], accur
     one task. Here each needed order statistic keeps a value bracket that
     holds it: approximate quantiles of the rows in the bracket propose a
     narrower one, exact counts confirm it (or the proposal is widened), and
-    each round cuts the bracket by about ``accuracy`` / 6. Once a bracket
+    each round cuts the bracket by about ``accuracy`` / 6. The bounds
+    themselves are settled by their counts and lie outside the next bracket,
+    so a heavily repeated value never has to be ranked. Once a bracket
     holds at most ``bracket_rows`` rows, its rows are ranked in their own
     window partition. Only counts and bracket bounds reach the driver.
     """
@@ -238,16 +234,13 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], accur
     def inside(s: dict) -> Column:
         cond = x[s["col"]].isNotNull()
         if s["lo"] is not None:
-            cond &= x[s["col"]] >= F.lit(s["lo"])
+            cond &= x[s["col"]] > F.lit(s["lo"])
         if s["hi"] is not None:
-            cond &= x[s["col"]] <= F.lit(s["hi"])
+            cond &= x[s["col"]] < F.lit(s["hi"])
         return cond
 
     width = [3.0] * len(stats)
-    for _ in range(max_rounds):
-        open_ids = [i for i, s in enumerate(stats) if s["value"] is None and s["size"] > bracket_rows]
-        if not open_ids:
-            break
+    while open_ids := [i for i, s in enumerate(stats) if s["value"] is None and s["size"] > bracket_rows]:
         qs = {}
         for i in open_ids:
             s = stats[i]
@@ -258,16 +251,20 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], accur
         checks = []
         for i in open_ids:
             s, (a, b) = stats[i], bounds[f"_b{i}"]
-            checks += [F.count_if(inside(s) & (x[s["col"]] < F.lit(a))).alias(f"_lt{i}"),
-                       F.count_if(inside(s) & (x[s["col"]] <= F.lit(b))).alias(f"_le{i}")]
+            v = x[s["col"]]
+            checks += [F.count_if(inside(s) & part).alias(f"{name}{i}") for name, part in (
+                ("_below_a", v < F.lit(a)), ("_to_a", v <= F.lit(a)), ("_below_b", v < F.lit(b)), ("_to_b", v <= F.lit(b)))]
         got = df.agg(*checks).first()
         for i in open_ids:
             s, (a, b) = stats[i], bounds[f"_b{i}"]
-            lt, le, want = got[f"_lt{i}"], got[f"_le{i}"], stats[i]["k"] - stats[i]["offset"]
-            if lt <= want < le:
-                s.update(lo=a, hi=b, offset=s["offset"] + lt, size=le - lt)
-                if a == b:
-                    s["value"] = a
+            below_a, to_a, below_b, to_b = (got[f"{name}{i}"] for name in ("_below_a", "_to_a", "_below_b", "_to_b"))
+            want = s["k"] - s["offset"]
+            if below_a <= want < to_a:
+                s["value"] = a
+            elif below_b <= want < to_b:
+                s["value"] = b
+            elif to_a <= want < below_b:
+                s.update(lo=a, hi=b, offset=s["offset"] + to_a, size=below_b - to_a)
             else:
                 width[i] *= 8
 

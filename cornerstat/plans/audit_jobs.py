@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cornerstat.operators import audit as A
 from cornerstat.operators.bouts import CORNERS, STAT_CATEGORIES
 from cornerstat.operators.profiles import normalize_profiles
+from cornerstat.session import fresh_dir
 from cornerstat.sources.tables import read_table, write_table
 
 AUDITED_VOCABULARIES = ["method", "division", "referee"]
@@ -43,10 +44,17 @@ def normalize_fighter_measures(spark: SparkSession, root: str) -> DataFrame:
     return normalize_profiles(read_table(spark, root, "fighter_profiles"))
 
 
-def quarantine_bout_details(spark: SparkSession, root: str) -> DataFrame:
-    """Stored bout rows failing a consistency check, with the sorted reasons."""
-    _, bad = A.quarantine(read_table(spark, root, "bout_details"))
-    return bad.select("fight_id", "reasons")
+def quarantine_bout_details(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Stored bout rows failing a consistency check, with the sorted reasons.
+
+    Writes the passing rows to ``clean`` and the failing ones to ``quarantined``
+    below ``out_path``, or below a new folder of the shared one.
+    """
+    out_path = out_path or fresh_dir(spark, "checked-bouts")
+    clean, bad = A.quarantine(read_table(spark, root, "bout_details"))
+    write_table(clean, f"{out_path}/clean", overwrite=False)
+    write_table(bad, f"{out_path}/quarantined", overwrite=False)
+    return spark.read.schema(bad.schema).parquet(f"{out_path}/quarantined").select("fight_id", "reasons")
 
 
 def write_quarantine(spark: SparkSession, root: str, clean_path: str, quarantine_path: str) -> dict:
@@ -94,7 +102,7 @@ UNION ALL SELECT 'referee', referee, COUNT(*) FROM d GROUP BY referee
 NORMALIZE_FIGHTER_MEASURES_SQL = r"""
 WITH p AS (SELECT DISTINCT * FROM fighter_profiles),
 r AS (SELECT *, string_split(record, '-') AS parts FROM p)
-SELECT id, trim(name) AS name, NULLIF(trim(nick_name), '') AS nick_name,
+SELECT id, trim(name) AS name, CASE WHEN trim(nick_name) <> '' THEN nick_name END AS nick_name,
   TRY_CAST(string_split(trim(parts[1]), ' ')[1] AS INT) AS wins,
   TRY_CAST(string_split(trim(parts[2]), ' ')[1] AS INT) AS losses,
   TRY_CAST(string_split(trim(parts[3]), ' ')[1] AS INT) AS draws,
@@ -102,7 +110,7 @@ SELECT id, trim(name) AS name, NULLIF(trim(nick_name), '') AS nick_name,
         + TRY_CAST(regexp_extract(height, '^\s*(\d+)''\s*(\d+)"\s*$', 2) AS DOUBLE)) * 2.54, 2) AS height,
   round(TRY_CAST(regexp_extract(weight, '^\s*(\d+(?:\.\d+)?)\s*lbs', 1) AS DOUBLE) * 0.45359237, 2) AS weight,
   round(TRY_CAST(regexp_extract(reach, '^\s*(\d+(?:\.\d+)?)"\s*$', 1) AS DOUBLE) * 2.54, 2) AS reach,
-  CASE WHEN trim(stance) IN ('', '--') THEN NULL ELSE trim(stance) END AS stance,
+  CASE WHEN trim(stance) IN ('', '--') THEN NULL ELSE stance END AS stance,
   TRY_CAST(TRY_STRPTIME(trim(dob), '%b %d, %Y') AS DATE) AS dob,
   splm, str_acc, sapm, str_def, td_avg, td_avg_acc, td_def, sub_avg
 FROM r

@@ -136,6 +136,13 @@ def career_form(spark: SparkSession, root: str) -> DataFrame:
     return H.career_means(app, rates).select(*KEYS, *[f"{r}_career" for r in rates])
 
 
+def recent_form(spark: SparkSession, root: str) -> DataFrame:
+    """Means of the eight per-bout rates over each fighter's last 3 and last 5 earlier decided bouts."""
+    rates = [f"rate_{n}" for n in B.RATE_NAMES]
+    app = appearances(spark, root, "decided", with_rates=True)
+    return H.recent_means(app, rates).select(*KEYS, *[f"{r}_last{n}" for r in rates for n in (3, 5)])
+
+
 def _activity(spark: SparkSession, root: str) -> DataFrame:
     return H.activity(appearances(spark, root, "all"))
 

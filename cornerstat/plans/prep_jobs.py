@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerstat.operators import bouts as B
+from cornerstat.operators import modeling as ML
 from cornerstat.operators import prepare as P
 from cornerstat.operators.correlate import blank_constant, pairs_from_matrix, pearson_pairs, qualifying_submatrix, strongest_pairs
 from cornerstat.operators.kendall import kendall_pairs
 from cornerstat.plans.bout_jobs import BOUTS_SQL, _rate_sql, load_bouts
-from cornerstat.session import stored
+from cornerstat.session import fresh_dir, stored
 from cornerstat.sources.tables import read_table
 
 RATE_COLUMNS = [f"{c}_rate_{n}" for c in B.CORNERS for n in B.RATE_NAMES]
@@ -50,9 +51,27 @@ def split_dataset(spark: SparkSession, root: str) -> DataFrame:
     return stored(P.stratified_split(dataset(spark, root), test_size=TEST_SIZE, seed=SEED), "split-dataset")
 
 
-def stratified_split(spark: SparkSession, root: str) -> DataFrame:
-    """fight_id and 'train' / 'test': 20% test, class shares kept, seed 42."""
-    return split_dataset(spark, root).select("fight_id", "split")
+def write_splits(df: DataFrame, out_path: str, mode: str = "errorifexists") -> ML.Preparation:
+    """Writes ``raw`` and ``processed`` rows of ``train`` and ``test`` below ``out_path``.
+
+    Processed rows are standard-scaled, then one-hot encoded, by the returned
+    preparation, which is fitted on train.
+    """
+    prep = ML.fit_preparation(df.filter(F.col("split") == P.TRAIN).drop("split"))
+    for form, rows in (("raw", df), ("processed", prep.columns(df))):
+        for split in (P.TRAIN, P.TEST):
+            rows.filter(F.col("split") == split).drop("split").write.mode(mode).parquet(f"{out_path}/{form}/{split}")
+    return prep
+
+
+def stratified_split(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """fight_id and 'train' / 'test': 20% test, class shares kept, seed 42.
+
+    Both parts are written, raw and processed, below ``out_path`` or a new folder of the shared one.
+    """
+    df = split_dataset(spark, root)
+    write_splits(df, out_path or fresh_dir(spark, "split"))
+    return df.select("fight_id", "split")
 
 
 def label_distribution(spark: SparkSession, root: str) -> DataFrame:

@@ -18,8 +18,8 @@ from cornerstat.streaming.bout_streams import BoutHeaderStream, BoutTableStream,
 BOUT_TABLE_COLUMNS = ["fight_id", "date", "r_id", "b_id", "winner_id", "method"]
 
 
-def _schemas(spark: SparkSession, root: str) -> dict:
-    return {t: read_table(spark, root, t).schema for t in ("bout_details", "bout_results")}
+def _schemas(spark: SparkSession, root: str, *more: str) -> dict:
+    return {t: read_table(spark, root, t).schema for t in ("bout_details", "bout_results", *more)}
 
 
 def stream_bout_headers(spark: SparkSession, root: str, state: str | None = None,
@@ -33,11 +33,11 @@ def stream_bout_headers(spark: SparkSession, root: str, state: str | None = None
 
 def upsert_bout_table(spark: SparkSession, root: str, state: str | None = None,
                       max_files: int | None = None) -> DataFrame:
-    """The wide bout table kept by merging details and results on fight_id."""
+    """The wide bout table, with both fighters' profiles, kept by merging all three tables as they arrive."""
     state = state or fresh_dir(spark, "bout_table_stream")
-    job = BoutTableStream(spark, f"{state}/state", _schemas(spark, root))
+    job = BoutTableStream(spark, f"{state}/state", _schemas(spark, root, "fighter_profiles"))
     job.run(root, f"{state}/checkpoint", max_files)
-    return job.bouts().select(*BOUT_TABLE_COLUMNS)
+    return job.wide.current().select(*BOUT_TABLE_COLUMNS)
 
 
 def stream_prior_record(spark: SparkSession, root: str, state: str | None = None,

@@ -7,9 +7,10 @@ Three continuous jobs, each a Structured Streaming query with a
   its latest successful fetch per url, parses the bout pages among them and
   upserts the version into a url-keyed log ranked by fetch time, so a late
   older fetch never replaces a newer one.
-* ``BoutTableStream``: bout details and results arrive as one stream of
-  tagged rows; each batch upserts both into fight_id-keyed logs (newest batch
-  wins, repeats inside a batch collapse). The bout table is their join.
+* ``BoutTableStream``: bout details, results and fighter profiles arrive as one
+  stream of tagged rows; each batch upserts them into keyed logs (newest batch
+  wins, repeats inside a batch collapse) and merges the wide row of every
+  bout that it touches into the stored wide table.
 * ``PriorRecordStream``: the same merge, then the pre-bout records of every
   fighter touched by the batch are recomputed from the current bouts and
   stored as that fighter's newest generation; a late bout therefore revises
@@ -21,6 +22,8 @@ replayed after a restart replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +31,7 @@ from cornerstat.operators import bouts as B
 from cornerstat.operators import history as H
 from cornerstat.operators import pages as P
 from cornerstat.operators import reshape as R
+from cornerstat.operators.profiles import CAREER_COLUMNS, normalize_profiles
 from cornerstat.streaming.keyed_log import BATCH, KeyedLog, run_available, stream_source
 
 RECORD_COLUMNS = ["fight_id", "corner", "fighter_id", "wins", "losses", "draws", "total_fights"]
@@ -73,34 +77,57 @@ class BoutHeaderStream:
 
 # --- bout details and results ------------------------------------------------
 
-def tagged_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """bout_details and bout_results as one stream of (kind, fight_id, payload)."""
+TABLE_KEYS = {"bout_details": "fight_id", "bout_results": "fight_id", "fighter_profiles": "id"}
+PROFILE_COLUMNS = ("nick_name", "wins", "losses", "draws", "height", "weight", "reach", "stance", "dob", *CAREER_COLUMNS)
+
+
+def tagged_stream(spark: SparkSession, root: str, kinds: list[str], max_files: int | None = None) -> DataFrame:
+    """The given tables as one stream of (kind, fight_id, payload); profiles have no fight_id."""
     parts = []
-    for kind in ("bout_details", "bout_results"):
+    for kind in kinds:
         src = stream_source(spark, root, kind, max_files)
-        parts.append(src.select(F.lit(kind).alias("kind"), "fight_id",
+        fight = F.col("fight_id") if "fight_id" in src.columns else F.lit(None).cast("string")
+        parts.append(src.select(F.lit(kind).alias("kind"), fight.alias("fight_id"),
                                 F.to_json(F.struct(*src.columns)).alias("payload")))
-    return parts[0].unionByName(parts[1])
+    return reduce(DataFrame.unionByName, parts)
 
 
 class BoutTableStream:
-    """The bout table kept current by upserts of details and results on fight_id."""
+    """The wide bout table kept current by upserts on fight_id.
+
+    ``schemas`` names the tables to follow: details and results, and profiles
+    if the wide table shall carry both fighters' profile columns.
+    """
 
     def __init__(self, spark: SparkSession, state_path: str, schemas: dict):
         self.spark = spark
         self.state = state_path.rstrip("/")
         self.schemas = schemas
-        self.logs = {k: KeyedLog(spark, f"{self.state}/{k}", ["fight_id"]) for k in schemas}
+        self.logs = {k: KeyedLog(spark, f"{self.state}/{k}", [TABLE_KEYS[k]]) for k in schemas}
+        self.wide = KeyedLog(spark, f"{self.state}/wide", ["fight_id"])
 
-    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def merge_rows(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch's row versions."""
         for kind, schema in self.schemas.items():
             rows = (batch.filter(F.col("kind") == kind)
                     .select(F.from_json("payload", schema).alias("r")).select("r.*")
-                    .dropDuplicates(["fight_id"]))
+                    .dropDuplicates([TABLE_KEYS[kind]]))
             self.logs[kind].write_batch(rows, batch_id)
 
+    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch and merge the wide rows of the bouts that it touches."""
+        self.merge_rows(batch, batch_id)
+        bouts, touched = self.bouts(), batch.select("fight_id").where("fight_id IS NOT NULL")
+        if "fighter_profiles" in self.schemas:
+            changed = self.logs["fighter_profiles"].log().where(F.col(BATCH) == int(batch_id)).select("id")
+            sides = bouts.select("fight_id", F.explode(F.array("r_id", "b_id")).alias("id"))
+            touched = touched.union(sides.join(changed, "id", "left_semi").select("fight_id"))
+            profiles = normalize_profiles(self.logs["fighter_profiles"].current())
+            bouts = B.attach_profile_columns(bouts, profiles, {c: F.col(c) for c in PROFILE_COLUMNS})
+        self.wide.write_batch(bouts.join(touched.distinct(), "fight_id", "left_semi"), batch_id)
+
     def run(self, root: str, checkpoint: str, max_files: int | None = None) -> None:
-        source = tagged_stream(self.spark, root, max_files)
+        source = tagged_stream(self.spark, root, list(self.schemas), max_files)
         run_available(source.writeStream.foreachBatch(self.merge_batch), checkpoint)
 
     def bouts(self) -> DataFrame:
@@ -118,7 +145,7 @@ class PriorRecordStream(BoutTableStream):
         self.records = f"{self.state}/records"
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        super().merge_batch(batch, batch_id)
+        self.merge_rows(batch, batch_id)
         ids = batch.select("fight_id").distinct()
         # Every version of a touched bout names fighters whose history changes
         # (a newer version may even move a bout to another fighter).

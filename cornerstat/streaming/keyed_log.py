@@ -54,14 +54,15 @@ class KeyedLog:
 def stream_source(spark: SparkSession, root: str, table: str, max_files: int | None = None) -> DataFrame:
     """A table's Parquet files under ``root`` read as a stream.
 
-    The schema is taken from the stored files (a stream needs it up front);
-    new files matching ``<table>*.parquet`` are picked up as they land.
+    The schema is taken from the stored table (a stream needs it up front). New
+    files named ``<table>*.parquet``, and new part files in folders of such
+    a name, are picked up as they land.
     """
     schema = spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{table}*.parquet")
 
 
 def run_available(query_builder, checkpoint: str):

@@ -27,3 +27,5 @@ def test_quarantine_splits_every_row(spark, odd, tmp_path):
     stored = spark.read.parquet(f"{odd}/bout_details.parquet").count()
     assert counts["clean"] + counts["quarantined"] == stored
     assert counts["quarantined"] == J.quarantine_bout_details(spark, odd).count()
+    J.quarantine_bout_details(spark, odd, str(tmp_path / "both"))
+    assert spark.read.parquet(str(tmp_path / "both/clean")).count() == counts["clean"]

@@ -129,3 +129,16 @@ def test_constant_column_has_no_correlation(spark):
     assert r["a", "a"] == 1.0 and r["a", "c"] is not None
     assert all(v is None for k, v in r.items() if "b" in k)
 
+
+
+def test_quantile_between_two_heavy_values(spark):
+    df = spark.range(4000).selectExpr("CASE WHEN id < 2000 THEN 1.0D ELSE 2.0D END AS x")
+    assert P.exact_quantiles(df, ["x"], [0.25, 0.5, 0.75], accuracy=100, bracket_rows=10)["x"] == [1.0, 1.5, 2.0]
+
+
+def test_split_is_written_raw_and_processed(spark, sf0001, tmp_path):
+    split = J.stratified_split(spark, sf0001, str(tmp_path / "out"))
+    for part in ("train", "test"):
+        n = split.where(split.split == part).count()
+        assert n == spark.read.parquet(str(tmp_path / "out/raw" / part)).count() > 0
+        assert n == spark.read.parquet(str(tmp_path / "out/processed" / part)).count()

@@ -8,7 +8,7 @@ from cornerstat.plans import bout_jobs, page_jobs
 from cornerstat.plans import stream_jobs as S
 from cornerstat.streaming.bout_streams import BoutTableStream
 
-TABLES = ("bout_details", "bout_results", "crawl_pages")
+TABLES = ("bout_details", "bout_results", "crawl_pages", "fighter_profiles")
 
 
 def _chunks(table, n):
@@ -60,6 +60,17 @@ def test_streams_survive_restart_and_match_batch_jobs(spark, odd, staged):
     assert len(list(Path(state["records"], "checkpoint", "commits").glob("[0-9]*"))) >= 4
 
 
+def test_streams_read_tables_stored_as_folders(spark, odd, tmp_path):
+    for name in TABLES:
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(2).write.parquet(str(tmp_path / f"{name}.parquet"))
+    root = str(tmp_path)
+    _same(S.stream_bout_headers(spark, root), page_jobs.extract_bout_headers(spark, odd))
+    _same(S.upsert_bout_table(spark, root, root + "/state"), bout_jobs.load_bouts(spark, odd).select(*S.BOUT_TABLE_COLUMNS))
+    _same(S.stream_prior_record(spark, root), bout_jobs.prior_record(spark, odd))
+    wide = spark.read.parquet(f"{root}/state/state/wide")
+    assert wide.where("r_height IS NOT NULL").count() > 0
+
+
 def test_replayed_batch_changes_nothing(spark, odd, tmp_path):
     schemas = {t: spark.read.parquet(f"{odd}/{t}.parquet").schema for t in ("bout_details", "bout_results")}
     job = BoutTableStream(spark, str(tmp_path / "state"), schemas)

@@ -7,7 +7,7 @@ resolves by equi-joins to the per-fighter years and to the snapshots.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cornerstat.functions.exprs import nz, parse_legacy_date
@@ -73,14 +73,18 @@ def profile_ratios(df: DataFrame, doctor_stoppages: bool = True, reach_floor: bo
 
 
 def legacy_appearances(legacy: DataFrame) -> DataFrame:
-    """One row per corner of each non-catch-weight row, prefix removed."""
+    """Two rows per row of the older export, one per corner, the ``Red``/``Blue`` prefix removed.
+
+    ``Win`` is 'Yes' for the winning corner, else 'No', so a draw has two 'No'.
+    """
     def side(p: str) -> F.Column:
-        return F.struct(F.col(f"{p}Fighter").alias("Fighter"), *[F.col(f"{p}{s}").alias(s) for s in PROFILE_STEMS])
+        won = F.when(F.col("Winner") == p, "Yes").otherwise("No")
+        return F.struct(F.lit(p).alias("Corner"), F.col(f"{p}Fighter").alias("Fighter"), won.alias("Win"),
+                        *[F.col(f"{p}{s}").alias(s) for s in ("Odds", *PROFILE_STEMS)])
 
-    return (drop_catch_weight(legacy)
-            .select(parse_legacy_date("Date").alias("Date"), "WeightClass", "Gender",
-                    F.inline(F.array(side("Red"), side("Blue"))))
-            .withColumn("Year", F.year("Date")))
+    date = parse_legacy_date("Date")
+    return legacy.select(date.alias("Date"), F.year(date).alias("Year"), "Location", "WeightClass", "Gender",
+                         F.inline(F.array(side("Red"), side("Blue"))))
 
 
 def fighter_snapshots(legacy: DataFrame, min_bouts: int = 4) -> DataFrame:
@@ -92,7 +96,7 @@ def fighter_snapshots(legacy: DataFrame, min_bouts: int = 4) -> DataFrame:
     same grouping, so every step is a partial aggregate: a very active fighter
     never lands in one task with all of its rows.
     """
-    app = legacy_appearances(legacy)
+    app = legacy_appearances(drop_catch_weight(legacy))
     others = ["WeightClass", "Gender", *PROFILE_STEMS]
     yearly = (app.groupBy("Fighter", "Year")
               .agg(F.max(F.struct("Date", *others)).alias("_s"), F.count(F.lit(1)).alias("_n")))
@@ -184,6 +188,27 @@ def matchup_features(resolved: DataFrame, red: str = "red_snap", blue: str = "bl
     return resolved.select("*", *[v.alias(k) for k, v in cols.items()])
 
 
+def pair_profiles(profiles: DataFrame, block_ids: int = 1_000_000) -> DataFrame:
+    """Typed-in profiles of a weight class in pairs by ascending id, as ``red_snap`` and ``blue_snap``.
+
+    A last profile without a partner stays out. Places are counted within
+    blocks of ids and carried over from block to block, so a popular class is
+    spread over many tasks.
+    """
+    rows = profiles.withColumn("_block", F.floor(F.col("profile_id") / block_ids))
+    blocks = rows.groupBy("WeightClass", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy("WeightClass").orderBy("_block"))
+    blocks = blocks.select("WeightClass", "_block", (upto - F.col("_n")).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("WeightClass", "_block").orderBy("profile_id"))
+    place = F.col("_before") + F.col("_in") - 1
+    placed = rows.withColumn("_in", within).join(blocks, ["WeightClass", "_block"]).select(
+        F.col("WeightClass").alias("_class"), F.floor(place / 2).alias("_pair"), (place % 2).alias("_side"),
+        F.struct("profile_id", *[c for c in profiles.columns if c != "profile_id"]).alias("_profile"))
+    sides = [F.max(F.when(F.col("_side") == i, F.col("_profile"))).alias(name)
+             for i, name in enumerate(("red_snap", "blue_snap"))]
+    return placed.groupBy("_class", "_pair").agg(*sides).where("blue_snap IS NOT NULL").drop("_class", "_pair")
+
+
 def corner_profile(prefix: str) -> F.Column:
     """One corner of a legacy row as a snapshot-shaped struct, ratios included."""
     def c(s):

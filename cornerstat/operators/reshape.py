@@ -91,17 +91,4 @@ def to_legacy_layout(bouts: DataFrame) -> DataFrame:
     )
 
 
-def legacy_to_appearances(legacy: DataFrame, stems: list[str], key_trim: bool = True) -> DataFrame:
-    """Two rows per row of the older layout, the ``Red``/``Blue`` prefix removed."""
-    def side(p: str) -> F.Column:
-        fighter = F.col(f"{p}Fighter")
-        return F.struct(F.lit(p).alias("Corner"),
-                        (F.trim(fighter) if key_trim else fighter).alias("Fighter"),
-                        (F.col("Winner") == p).alias("Won"),
-                        *[F.col(f"{p}{s}").alias(s) for s in stems])
-
-    return legacy.select("*", F.inline(F.array(side("Red"), side("Blue"))))
-
-
-__all__ = ["CORNERS", "to_appearances", "to_bouts", "participant_ids", "to_legacy_layout",
-           "legacy_to_appearances"]
+__all__ = ["CORNERS", "to_appearances", "to_bouts", "participant_ids", "to_legacy_layout"]

@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cornerstat.functions.exprs import parse_legacy_date, strip_ws
+from cornerstat.operators import bouts as B
 from cornerstat.operators import matchup as M
+from cornerstat.plans.bout_jobs import BOUTS_SQL, load_bouts
 from cornerstat.session import fresh_dir
 from cornerstat.sources.tables import read_table
 
@@ -67,8 +70,78 @@ def build_activity_features(spark: SparkSession, root: str, out_path: str | None
     return store(spark, M.legacy_activity(read_table(spark, root, "legacy_bouts")), "activity_features", out_path)
 
 
+def legacy_appearances(spark: SparkSession, root: str) -> DataFrame:
+    """The older export as one row per fighter and bout, with the fighter's figures at the time."""
+    return M.legacy_appearances(read_table(spark, root, "legacy_bouts")).select(
+        "Date", "Year", "Corner", "Fighter", "Win", "Location", "WeightClass", "Gender", "Odds", *M.PROFILE_STEMS)
+
+
+def attach_odds(spark: SparkSession, root: str) -> DataFrame:
+    """Betting odds of the older export for every decided bout of the current tables.
+
+    Date and both names are the only common key. ``match`` says whether they
+    name one bout ('one'), none, or are 'ambiguous': the export gives several
+    odds for them, or two current bouts share them. Only clear matches get odds.
+    """
+    key = ["date", "red", "blue"]
+    bouts = load_bouts(spark, root).withColumns({"red": strip_ws("r_name"), "blue": strip_ws("b_name")})
+    shared = bouts.groupBy(key).agg(F.count(F.lit(1)).alias("_bouts")).where("_bouts > 1")
+    odds = F.struct(F.col("RedOdds").alias("red_odds"), F.col("BlueOdds").alias("blue_odds"))
+    offers = read_table(spark, root, "legacy_bouts").select(
+        parse_legacy_date("Date").alias("date"), strip_ws("RedFighter").alias("red"),
+        strip_ws("BlueFighter").alias("blue"), odds.alias("odds"))
+    offers = offers.groupBy(key).agg(F.min("odds").alias("_low"), F.max("odds").alias("_high"))
+    match = F.when(F.col("_low").isNull(), "none").when(
+        F.col("_bouts").isNotNull() | ~F.col("_low").eqNullSafe(F.col("_high")), "ambiguous").otherwise("one")
+    found = B.filter_outcomes(bouts).join(offers, key, "left").join(shared, key, "left").withColumn("match", match)
+    sure = [F.when(F.col("match") == "one", F.col(f"_low.{c}")).alias(c) for c in ("red_odds", "blue_odds")]
+    return found.select("fight_id", "date", F.col("label").cast("int").alias("label"), "match", *sure).withColumn(
+        "odds_dif", F.col("blue_odds") - F.col("red_odds"))
+
+
 # --- SQL statements of the same results --------------------------------------
 
+LEGACY_APPEARANCES_SQL = """
+WITH l AS (SELECT *, try_strptime(Date, '%Y/%m/%d')::DATE AS d FROM legacy_bouts)
+SELECT d AS Date, year(d)::INT AS Year, 'Red' AS Corner, RedFighter AS Fighter,
+  CASE WHEN Winner = 'Red' THEN 'Yes' ELSE 'No' END AS Win, Location, WeightClass, Gender, RedOdds AS Odds,
+  RedStance AS Stance, RedWins AS Wins, RedLosses AS Losses, RedDraws AS Draws,
+  RedCurrentWinStreak AS CurrentWinStreak, RedCurrentLoseStreak AS CurrentLoseStreak,
+  RedLongestWinStreak AS LongestWinStreak, RedWinsByKO AS WinsByKO,
+  RedWinsByTKODoctorStoppage AS WinsByTKODoctorStoppage, RedWinsBySubmission AS WinsBySubmission,
+  RedTotalTitleBouts AS TotalTitleBouts, RedAvgSigStrLanded AS AvgSigStrLanded, RedAvgSubAtt AS AvgSubAtt,
+  RedAvgTDLanded AS AvgTDLanded, RedHeightCms AS HeightCms, RedReachCms AS ReachCms, RedAge AS Age
+FROM l
+UNION ALL
+SELECT d, year(d)::INT, 'Blue', BlueFighter, CASE WHEN Winner = 'Blue' THEN 'Yes' ELSE 'No' END,
+  Location, WeightClass, Gender, BlueOdds, BlueStance, BlueWins, BlueLosses, BlueDraws, BlueCurrentWinStreak,
+  BlueCurrentLoseStreak, BlueLongestWinStreak, BlueWinsByKO, BlueWinsByTKODoctorStoppage, BlueWinsBySubmission,
+  BlueTotalTitleBouts, BlueAvgSigStrLanded, BlueAvgSubAtt, BlueAvgTDLanded, BlueHeightCms, BlueReachCms, BlueAge
+FROM l
+"""
+
+ATTACH_ODDS_SQL = BOUTS_SQL + r""",
+named AS (SELECT *, regexp_replace(r_name, '^\s+|\s+$', '', 'g') AS red,
+                 regexp_replace(b_name, '^\s+|\s+$', '', 'g') AS blue FROM bouts),
+offers AS (
+  SELECT DISTINCT try_strptime(Date, '%Y/%m/%d')::DATE AS date, RedOdds, BlueOdds,
+         regexp_replace(RedFighter, '^\s+|\s+$', '', 'g') AS red,
+         regexp_replace(BlueFighter, '^\s+|\s+$', '', 'g') AS blue FROM legacy_bouts),
+found AS (
+  SELECT n.fight_id, n.date, n.label,
+    (SELECT count(*) FROM offers o WHERE o.date = n.date AND o.red = n.red AND o.blue = n.blue) AS n_odds,
+    (SELECT count(*) FROM named m WHERE m.date = n.date AND m.red = n.red AND m.blue = n.blue) AS n_bouts,
+    (SELECT max(RedOdds) FROM offers o WHERE o.date = n.date AND o.red = n.red AND o.blue = n.blue) AS r,
+    (SELECT max(BlueOdds) FROM offers o WHERE o.date = n.date AND o.red = n.red AND o.blue = n.blue) AS b
+  FROM named n WHERE n.label IN (0, 1) AND n.method IS DISTINCT FROM 'DQ')
+SELECT fight_id, date, label::INT AS label,
+  CASE WHEN n_odds = 0 THEN 'none' WHEN n_odds > 1 OR n_bouts > 1 THEN 'ambiguous' ELSE 'one' END AS match,
+  CASE WHEN n_odds = 1 AND n_bouts = 1 THEN r END AS red_odds,
+  CASE WHEN n_odds = 1 AND n_bouts = 1 THEN b END AS blue_odds,
+  CASE WHEN n_odds = 1 AND n_bouts = 1 THEN b - r END AS odds_dif
+FROM found
+"""
+
 _GROUPS_SQL = """
 groups(WeightClass, WeightGroup) AS (VALUES ('Flyweight', 'Light'), ('Bantamweight', 'Light'),
   ('Featherweight', 'Light'), ('Lightweight', 'Light'), ('Welterweight', 'Medium'), ('Middleweight', 'Medium'),

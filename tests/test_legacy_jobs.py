@@ -11,6 +11,8 @@ CASES = [
     (J.resolve_matchups, J.RESOLVE_MATCHUPS_SQL),
     (J.matchup_features, J.MATCHUP_FEATURES_SQL),
     (J.build_activity_features, J.BUILD_ACTIVITY_FEATURES_SQL),
+    (J.legacy_appearances, J.LEGACY_APPEARANCES_SQL),
+    (J.attach_odds, J.ATTACH_ODDS_SQL),
 ]
 
 

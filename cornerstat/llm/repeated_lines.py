@@ -60,7 +60,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                         F.posexplode(F.split(text, "\n")).alias("no", "line")).where(r"line rlike '\\S'")
     lines = stored(lines.select("doc", "no", F.unhex(F.md5(line)).alias("digest")), "lines")
     first = lines.groupBy("digest").agg(F.min(F.struct("doc", "no")).alias("first"), F.count("no").alias("n"))
-    later = lines.join(first.where("n > 1"), "digest").where("doc != first.doc")
+    # Stored, so that the join can split a line that very many documents share.
+    first = stored(first.where("n > 1").select("digest", "first"), "repeated-digests")
+    later = lines.join(first, "digest").where("doc != first.doc")
     own = later.groupBy(F.col("doc.id").alias("id"), F.col("doc.version").alias("version")).agg(
         F.collect_set("no").alias("repeated"))
     own = stored(own, "repeated-lines")

@@ -83,7 +83,7 @@ def n_repeat_words(w: Column, window: int = 5) -> Column:
 RULES = (
     Rule("too_short", lambda t, w: F.size(w) < 10),
     Rule("repeats_itself", lambda t, w: 100 * n_repeat_words(w) > 20 * F.size(w)),
-    Rule("symbols", lambda t, w: 2 * n_symbols(t) > F.size(w)),
+    Rule("symbols", lambda t, w: 10 * n_symbols(t) > F.size(w)),
     Rule("same_lines", lambda t, w: 2 * n_dup_lines(t) > F.size(F.split(t, "\n"))),
     Rule("long_words", lambda t, w: word_chars(w) > 12 * F.size(w)),
 )

@@ -34,6 +34,14 @@ def test_quality_rules_keep_prose_and_all_columns(spark, docs):
     assert quality_rules.filter_by_rules(docs.limit(0)).isEmpty()
 
 
+def test_quality_rules_reject_piped_lists(spark):
+    words = PROSE.split()
+    # Made-up lists: a symbol for every second word, and one symbol in a whole text.
+    texts = [" | ".join(f"{a} {b}" for a, b in zip(words[::2], words[1::2])), PROSE + " & more"]
+    kept = quality_rules.filter_by_rules(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert [r.text for r in kept.collect()] == texts[1:]
+
+
 def test_repeated_window_words(spark):
     from pyspark.sql import functions as F
 

@@ -1,8 +1,8 @@
-"""Removes passages that repeat across documents, line by line.
+"""Removes passages that repeat within or across documents, line by line.
 
 Lines are normalised and hashed, and equal digests are grouped over the whole
-corpus. The occurrence in the document with the smallest id stays; in the
-others a run of repeated lines goes if it is long enough to be a passage.
+corpus. The first occurrence in the document with the smallest id stays; of the
+others, also in that document, a run goes if it is long enough to be a passage.
 Greetings, licence lines and other short repeats stay everywhere.
 """
 
@@ -62,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     first = lines.groupBy("digest").agg(F.min(F.struct("doc", "no")).alias("first"), F.count("no").alias("n"))
     # Stored, so that the join can split a line that very many documents share.
     first = stored(first.where("n > 1").select("digest", "first"), "repeated-digests")
-    later = lines.join(first, "digest").where("doc != first.doc")
+    later = lines.join(first, "digest").where("struct(doc, no) != first")
     own = later.groupBy(F.col("doc.id").alias("id"), F.col("doc.version").alias("version")).agg(
         F.collect_set("no").alias("repeated"))
     own = stored(own, "repeated-lines")
@@ -80,6 +80,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
 
 def unique_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's text without passages that an earlier document has."""
+    """Every document's text without passages that it or an earlier document already had."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs).select("row.doc_id", F.col("kept_text").alias("text"), "removed")

@@ -187,6 +187,15 @@ def test_repeated_passages_stay_once(spark):
     assert got[4].kept_text is None and got[5].kept_text == ""
 
 
+def test_passages_repeated_in_one_document_go(spark):
+    passage = " ".join(WORDS * 3)
+    text = f"start\n{passage}\nbetween\n{passage}\n{passage}\nend"
+    docs = spark.createDataFrame([(1, text), (1, text), (2, f"{passage}\nelse"), (None, "a\nb\na")], "doc_id long, text string")
+    got = sorted((r.row.doc_id or 0, r.kept_text) for r in repeated_lines.remove_repeated_passages(docs).collect())
+    once = f"start\n{passage}\nbetween\nend"
+    assert got == [(0, "a\nb\na"), (1, once), (1, once), (2, "else")]
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(3, "http://a/3 x", "same"), (1, None, "same"), (2, "http://b\n", "é€"), (4, "u", None), (5, "u", ""), (None, "u", "z")]
     index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"file://{tmp_path}")

@@ -219,6 +219,21 @@ def test_page_text(spark):
     assert got == {1: "A & B\n\none two\n\nthree", 2: "own text one", 3: "second text", 4: "", 5: "cut off in the"}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article class='post category-social'><p>own</article>", ["own"]),
+    ("<article class='post comments-open'><p>own</article>", ["own"]),
+    ("<div class='layout with-sidebar'><article><p>own</article></div>", ["own"]),
+    ("<div id=social>x<article class=related><p>own</article>y</div>", ["own"]),
+    ("<div class='sidebar'>x<main><p>own</main></div>", ["own"]),
+    ("<main><h1>head</h1><div class='social'>x<article>own</article>y</div></main>", ["head", "own"]),
+    ("<article>own<div class='related-posts'><article>teaser</article></div>more</article>", ["own", "more"]),
+    ("<main><article>own</article><div class='related'><article>teaser</article></div></main>", ["own"]),
+    ("<div>own</div><div class='ad'>buy</div><p class='share links'>x", ["own"]),
+])
+def test_names_never_hide_the_article(page, text):
+    assert page_text.blocks(page)[0] == text
+
+
 def test_classifier_separates_held_out_texts(spark):
     rng = np.random.default_rng(1)
     rows = [(i, " ".join(rng.choice(WORDS[:10] if i % 2 else WORDS[6:], 20)), i % 2) for i in range(400)]

@@ -219,6 +219,15 @@ def test_page_text(spark):
     assert got == {1: "A & B\n\none two\n\nthree", 2: "own text one", 3: "second text", 4: "", 5: "cut off in the"}
 
 
+def test_only_runs_of_many_pages_are_boilerplate(spark):
+    menu, phrase = "Home About Contact Us Now Here More " * 3, "at the end of the day"
+    rows = [(i, f"http://h/{i}", f"<div>{menu}</div><p>{phrase} bird{i} sang song{i}</p><p>{PROSE if i < 2 else f'own{i}'}</p>")
+            for i in range(12)]
+    got = {r.page_id: r.text for r in page_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{phrase} bird{i} sang song{i}\n\n{PROSE if i < 2 else f'own{i}'}" for i in range(12)}
+
+
 @pytest.mark.parametrize("page, text", [
     ("<article class='post category-social'><p>own</article>", ["own"]),
     ("<article class='post comments-open'><p>own</article>", ["own"]),

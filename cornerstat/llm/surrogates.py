@@ -34,12 +34,41 @@ TITLES = {
     "Monsieur": "m", "Madame": "f", "Mademoiselle": "f", "Señor": "m", "Señora": "f", "Señorita": "f",
     "Господин": "m", "Госпожа": "f", "Κύριος": "m", "Κυρία": "f",
 }
-#: Common given names by gender; one of them before a capitalised word is taken for a full name.
+#: Given names by gender; one of them before a capitalised word is taken for a full name. Names that are
+#: everyday words too (Mark, Will, Grace, May) aren't listed.
 GIVEN = {
-    "m": ("James", "John", "Robert", "Michael", "William", "David", "Richard", "Thomas", "Charles", "Peter", "Paul",
-          "Hans", "Klaus", "Jürgen", "Pierre", "Jean", "Jacques", "José", "Juan", "Carlos", "Иван", "Сергей"),
-    "f": ("Mary", "Patricia", "Jennifer", "Linda", "Elizabeth", "Barbara", "Susan", "Sarah", "Anna", "Emma", "Julia",
-          "Ursula", "Monika", "Sabine", "Marie", "Isabelle", "Sophie", "María", "Carmen", "Lucía", "Анна", "Ольга"),
+    "m": """
+        James John Robert Michael William David Richard Thomas Charles Peter Paul Joseph Daniel Matthew Anthony Donald Steven
+        Stephen Andrew Kenneth Joshua Kevin Brian George Timothy Ronald Edward Jason Jeffrey Ryan Jacob Gary Nicholas Eric
+        Jonathan Larry Justin Scott Brandon Benjamin Samuel Gregory Alexander Patrick Jack Dennis Jerry Tyler Aaron Adam
+        Nathan Henry Douglas Zachary Kyle Noah Ethan Jeremy Walter Keith Roger Terry Sean Gerald Carl Harold Dylan Arthur
+        Lawrence Jesse Bryan Billy Bruce Gabriel Joe Logan Alan Albert Willie Elijah Wayne Randy Vincent Liam Oliver Harry
+        Hans Klaus Jürgen Wolfgang Stefan Andreas Matthias Markus Uwe Dieter Günter Günther Horst Manfred Helmut Heinz Werner
+        Gerhard Bernd Rainer Ralf Frank Jens Sven Torsten Thorsten Tobias Sebastian Florian Felix Lukas Jonas Leon Karl Kurt
+        Fritz Otto Heinrich Friedrich Johannes Jan Lars Holger Martin Philipp Simon Fabian Moritz Niklas Tim Ulrich Volker
+        Pierre Jean Jacques Michel André Philippe Alain Bernard Christophe Daniel Nicolas Laurent Frédéric Éric Olivier Pascal
+        Thierry Julien Sébastien Guillaume Antoine François Gérard Henri Louis Marcel René Claude Yves Luc Mathieu Hugo Lucas
+        Étienne Benoît Jérôme Stéphane Maxime Théo Romain Fabien Cédric Gilles Didier Serge Xavier
+        José Juan Carlos Antonio Manuel Francisco Javier Miguel Jesús Pedro Alejandro Rafael Ángel Fernando Luis Pablo Sergio
+        Jorge Alberto Álvaro Diego Adrián Raúl Enrique Ramón Vicente Iván Rubén Óscar Andrés Joaquín Santiago Eduardo Víctor
+        Roberto Mario Jaime Ignacio Marcos Ricardo Salvador Emilio Julián Tomás Agustín Gonzalo Mateo Felipe
+        Иван Сергей Александр Дмитрий Андрей Алексей Михаил Николай Владимир Павел""".split(),
+    "f": """
+        Mary Patricia Jennifer Linda Elizabeth Barbara Susan Sarah Anna Emma Julia Jessica Karen Lisa Nancy Betty Sandra
+        Margaret Ashley Kimberly Emily Donna Michelle Carol Amanda Melissa Deborah Stephanie Rebecca Sharon Laura Cynthia
+        Dorothy Amy Kathleen Angela Shirley Brenda Pamela Nicole Samantha Katherine Catherine Christine Debra Rachel Carolyn
+        Janet Maria Heather Diane Olivia Julie Joyce Ruth Lauren Kelly Christina Joan Evelyn Judith Megan Andrea Cheryl
+        Hannah Jacqueline Martha Gloria Teresa Ann Anne Sara Madison Frances Kathryn Janice Alice Abigail Sophia Isabella
+        Ursula Monika Sabine Petra Renate Helga Karin Brigitte Ingrid Erika Gisela Claudia Susanne Gabriele Birgit Heike
+        Martina Anja Katrin Kerstin Silke Ute Angelika Stefanie Katharina Lena Lea Johanna Charlotte Greta Heidi Hildegard
+        Elke Anke Tanja Sonja Silvia Ulrike Cornelia Jutta Marion Daniela Franziska Antje Annette Eva Mia
+        Marie Isabelle Sophie Nathalie Sylvie Catherine Françoise Monique Martine Christine Valérie Sandrine Véronique Céline
+        Stéphanie Chantal Nicole Jeanne Hélène Camille Léa Manon Chloé Inès Aurélie Émilie Élodie Virginie Pauline Mathilde
+        Juliette Claire Lucie Agnès Brigitte Corinne Delphine Florence Geneviève Michèle Simone Thérèse Yvonne Amélie
+        María Carmen Lucía Ana Isabel Dolores Pilar Josefa Teresa Rosa Cristina Ángeles Antonia Francisca Laura Elena Marta
+        Mercedes Concepción Raquel Rocío Beatriz Silvia Patricia Montserrat Nuria Mónica Alicia Sofía Paula Irene Inés
+        Verónica Natalia Esther Susana Lorena Yolanda Margarita Gabriela Valentina Julia Andrea Catalina
+        Анна Ольга Елена Наталья Татьяна Мария Ирина Светлана Екатерина Юлия""".split(),
 }
 _GENDER = {name: g for g, names in GIVEN.items() for name in names}
 
@@ -53,11 +82,15 @@ _CODES = re.compile(r"""
   | (?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
   | (?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w))
   | (?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d(?:[ .-]?\d){5,11}
-              |\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w))
+              |\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}|\d{3}[.-]\d{3}[.-]\d{4}
+              |(?<!\d[ ])(?:[2-9]\d\d[ ]\d{3}[ ]\d{4}|[6-9]\d\d(?:[ ]\d{3}){2}|[6-9]\d\d(?:[ ]\d\d){3}
+                |0[1-9](?:[ .-]?\d\d){4}|0[1-9]\d{8,10}
+                |(?=\(?\d(?:[ ()/-]{0,2}\d){8,11}(?!\d))(?:\(0[1-9]\d{0,4}\)[ ]?|0[1-9]\d{1,4}[ /-])\d{3,8}(?:[ -]\d{2,6}){0,2})
+              (?![ ]\d))(?!\w))
 """, re.VERBOSE)
 _SIGN = re.compile("[0-9@=:]")
 _TITLED = re.compile(rf"(?:{'|'.join(TITLES)})\b\.? ([^\W\d_]\w*)(?: ([^\W\d_][\w-]*))?")
-_NAMED = re.compile(rf"({'|'.join(_GENDER)}) ([^\W\d_][\w-]*)")
+_NAMED = re.compile(r"(?<![^\W_])([A-ZÀ-ÞА-Я]\w+)(?:-\w+)?(?= ([^\W\d_][\w-]*))")
 
 
 def mentions(text: str) -> list[tuple[int, int, str]]:
@@ -80,9 +113,10 @@ def mentions(text: str) -> list[tuple[int, int, str]]:
             found.append((*m.span(1), "surname"))
             surnames.add(m[1])
     for m in _NAMED.finditer(text):
-        if m[2][0].isupper() and not (m.start() and text[m.start() - 1].isalnum()):
-            found += [(*m.span(1), f"given-{_GENDER[m[1]]}"), (*m.span(2), "surname")]
-            surnames.add(m[2])
+        if m[1] in _GENDER and m[2][0].isupper():
+            found += [(*m.span(), f"given-{_GENDER[m[1]]}"), (*m.span(2), "surname")]
+            if m[2] not in _GENDER:
+                surnames.add(m[2])
     if surnames:
         again = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(surnames)))})\b")
         found += [(*m.span(), "surname") for m in again.finditer(text)]
@@ -98,7 +132,7 @@ def canonical(kind: str, value: str) -> str:
     """One spelling for the spellings of one entity: addresses without case, numbers without separators."""
     if kind == "email":
         return value.lower()
-    return re.sub("[ ().-]", "", value) if kind in ("card", "phone", "ssn", "iban") else value
+    return re.sub("[ ()./-]", "", value) if kind in ("card", "phone", "ssn", "iban") else value
 
 
 #: Letters that may stand in for each other, and syllables that make up names, by script.
@@ -169,7 +203,7 @@ def in_format(new: str, old: str, kind: str) -> str:
     if kind not in ("card", "phone", "ssn", "iban"):
         return new
     left = iter(new)
-    return "".join(c if c in " ().-" else next(left) for c in old)
+    return "".join(c if c in " ()./-" else next(left) for c in old)
 
 
 MENTIONS = StructType([StructField("found", ArrayType(StructType([

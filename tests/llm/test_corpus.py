@@ -118,6 +118,22 @@ def test_surrogates_keep_format_and_identity(spark):
     assert {r.text for r in rows[2:]} == {None, "Version 2.0 of 12 birds"}
 
 
+@pytest.mark.parametrize("entity", [
+    # Made-up numbers and names.
+    "0171 2345678", "0171/2345678", "(030) 1234567", "020 7946 0958", "01 23 45 67 89", "612 345 678", "612 34 56 78",
+    "555 123 4567", "Kevin Miller", "Jean-Pierre Dupont", "Sabine Krause",
+])
+def test_national_phone_numbers_and_names_are_found(entity):
+    text = f"Ask {entity}, please"
+    found = surrogates.mentions(text)
+    assert found and (found[0][0], found[-1][1]) == (4, 4 + len(entity))
+
+
+@pytest.mark.parametrize("text", ["on 01-12-2019", "about 1 612 345 678 people", "rows 12 345 678", "in 2019 2020 2021", "New York"])
+def test_other_numbers_and_words_stay(text):
+    assert surrogates.mentions(text) == []
+
+
 def test_colliding_surrogates_move_on(spark, monkeypatch):
     real = surrogates.surrogate
     monkeypatch.setattr(surrogates, "surrogate", lambda key, kind, value, attempt=0:

@@ -75,31 +75,41 @@ class ByteBpe:
         self.slots: list[tuple[bytes, int]] = [(b"", -1)] * len(ranks)
         for token, i in ranks.items():
             self.slots[self.hash.slot(token)] = (token, i)
-        self.tokens = {i: token for token, i in ranks.items()}
+        self.tokens = [b""] * (1 + max(ranks.values()))
+        for token, i in ranks.items():
+            self.tokens[i] = token
+        self.single = [ranks[bytes([b])] for b in range(256)]
 
     def piece_ids(self, piece: bytes) -> tuple[int, ...]:
         """Ids of one pre-token."""
         own, whole = self.slots[self.hash.slot(piece)]
         if own == piece:
             return (whole,)
-        n, rank, push = len(piece), self.ranks.get, heapq.heappush
-        after = list(range(1, n + 1))  # where the part that begins here ends; 0 once it is merged away
-        before = list(range(-1, n - 1))
-        heap = [i * n + at for at in range(n - 1) if (i := rank(piece[at:at + 2])) is not None]
+        n, rank, push, pop = len(piece), self.ranks.get, heapq.heappush, heapq.heappop
+        ids = [self.single[b] for b in piece]  # -1 once a part is merged into the one before
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))  # where a part ends, where the last one begins
+        pairs = [rank(piece[at:at + 2], -1) for at in range(n)]  # rank of each part joined with the next
+        pairs[-1] = -1
+        heap = [i * n + at for at, i in enumerate(pairs) if i >= 0]
         heapq.heapify(heap)
         while heap:
-            i, at = divmod(heapq.heappop(heap), n)
-            middle = after[at]
-            if not middle or middle == n or rank(piece[at:(end := after[middle])]) != i:
+            i, at = divmod(pop(heap), n)
+            if pairs[at] != i:
                 continue  # one of the two parts has been merged since
-            after[at], after[middle] = end, 0
+            middle = after[at]
+            after[at] = end = after[middle]
+            ids[at], ids[middle], pairs[middle], pairs[at] = i, -1, -1, -1
             if end < n:
                 before[end] = at
-                if (i := rank(piece[at:after[end]])) is not None:
+                pairs[at] = i = rank(piece[at:after[end]], -1)
+                if i >= 0:
                     push(heap, i * n + at)
-            if at and (i := rank(piece[before[at]:end])) is not None:
-                push(heap, i * n + before[at])
-        return tuple([rank(piece[at:end]) for at, end in enumerate(after) if end])
+            if at:
+                left = before[at]
+                pairs[left] = i = rank(piece[left:end], -1)
+                if i >= 0:
+                    push(heap, i * n + left)
+        return tuple([i for i in ids if i >= 0])
 
     def encode(self, text: str | None) -> np.ndarray:
         """The text's ids. Those of recent pre-tokens are remembered, since most words come again soon."""
@@ -107,8 +117,8 @@ class ByteBpe:
             self.split, self.known = regex.compile(self.pattern).findall, _Memory(self.piece_ids)
         return np.fromiter(chain.from_iterable(map(self.known.__getitem__, self.split(text or ""))), np.int32)
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray | None) -> bytes:
+        return b"" if ids is None else b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
 class _Memory(dict):
@@ -153,7 +163,7 @@ def decode_ids(encoded: DataFrame, tokenizer: ByteBpe, ids_col: str = "ids") ->
     def run(batches):
         decode = shared.value.decode
         for (ids,) in batches:
-            yield [[decode(i.values.tolist() if i.is_valid else ()) for i in ids]]
+            yield [[decode(i) for i in ids.to_numpy(zero_copy_only=False)]]
 
     return annotate(encoded, [F.col(ids_col)], run, StructType([StructField("data", BinaryType())]))
 

@@ -83,8 +83,10 @@ def bitmap(phrases: DataFrame, phrase: str | Column = "phrase") -> np.ndarray:
 
 
 def has(bits: np.ndarray, h: np.ndarray) -> np.ndarray:
-    bit = (h >> np.uint64(32)).astype(np.int64) & 32_767
-    return bits[(h & np.uint64(BITMAP_ROWS - 1)).astype(np.int64), bit >> 3] >> (bit & 7) & 1 == 1
+    """Whether the bitmap may hold each hash."""
+    bit = (h >> np.uint64(32)).astype(np.int32) & 32_767
+    at = ((h & np.uint64(BITMAP_ROWS - 1)).astype(np.int32) << 12) + (bit >> 3)
+    return (bits.ravel()[at] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def number_texts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -97,8 +99,7 @@ def number_texts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             self.lang = lang
 
         def __missing__(self, word: bytes) -> int:
-            number = 0 if word[0] in _ENDS else word_number(self.lang, word)
-            self[word] = number = number if has(shared.value, np.array([number], np.int64).view(np.uint64))[0] else 0
+            self[word] = number = 0 if word[0] in _ENDS else word_number(self.lang, word)
             return number
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,6 +111,7 @@ def number_texts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 if own is None or len(own) > HELD_WORDS:
                     own = known[lang] = Numbers(lang)
                 words = np.fromiter(map(own.__getitem__, _TOKEN.findall((text.as_py() or b"").lower())), np.int64)
+                words[~has(shared.value, words.view(np.uint64))] = 0
                 zero = np.concatenate([[True], words == 0, [True]])
                 out.append(np.append(words, 0)[~(zero[1:] & zero[:-1])])  # one 0 after each run of frequent words
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.list_(pa.int64()))], ["words"])
@@ -117,20 +119,21 @@ def number_texts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, "words array<bigint>")
 
 
-def phrase_counts(texts: DataFrame, lengths: range, prefix: np.ndarray | None = None, whole: np.ndarray | None = None,
-                  suffix: np.ndarray | None = None) -> DataFrame:
+def phrase_counts(texts: DataFrame, lengths: range, first: np.ndarray | None = None, prefix: np.ndarray | None = None,
+                  whole: np.ndarray | None = None, suffix: np.ndarray | None = None) -> DataFrame:
     """Frequent phrases and their counts ``a``, of those that the bitmaps let through.
 
     A phrase is counted if the phrase without its last word is in ``prefix``,
-    or it is itself in ``whole``, or without its first word in ``suffix``.
+    or it is itself in ``whole``, or without its first word in ``suffix``. With
+    ``first``, only phrases that begin with one of its words are looked at.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((prefix, whole, suffix))
+    shared = texts.sparkSession.sparkContext.broadcast((first, prefix, whole, suffix))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prefix, whole, suffix = shared.value
+        first, prefix, whole, suffix = shared.value
         for b in batches:
             w = b["words"].flatten().to_numpy(zero_copy_only=False)
-            at = np.flatnonzero(w)
+            at = np.flatnonzero(w if first is None else has(first, w.view(np.uint64)) & (w != 0))
             h = w[at].view(np.uint64)
             for n in range(2, lengths[-1] + 1):
                 # Every text ends in 0, so no phrase passes the end of the batch.
@@ -151,10 +154,10 @@ def phrase_counts(texts: DataFrame, lengths: range, prefix: np.ndarray | None =
                     continue
                 order = np.argsort(h[take])
                 rows = w[at[take][order][:, None] + np.arange(n)]
-                first = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(axis=1)))
+                new = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(axis=1)))
                 yield pa.RecordBatch.from_arrays([
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(first) + 1) * n, pa.int32()), pa.array(rows[first].ravel())),
-                    pa.array(np.diff(np.append(first, len(rows))))], ["phrase", "a"])
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(new) + 1) * n, pa.int32()), pa.array(rows[new].ravel())),
+                    pa.array(np.diff(np.append(new, len(rows))))], ["phrase", "a"])
 
     counted = texts.mapInArrow(run, "phrase array<bigint>, a long").groupBy("phrase").agg(F.sum("a").alias("a"))
     return counted.where(F.col("a") >= MIN_COUNT)
@@ -177,9 +180,10 @@ def expand(texts: DataFrame, words: DataFrame, first: DataFrame) -> DataFrame:
 
     ``words`` and ``first`` have ``phrase`` (one word number), its count ``a``, ``lang`` and ``n``.
     """
+    starts = bitmap(first)
     grown, level = [], first.select("phrase", "lang", "n", F.array("a").alias("parts"))
     for n in range(2, MAX_WORDS + 1):
-        longer = phrase_counts(texts, range(n, n + 1), prefix=bitmap(level)).withColumn("prefix", F.slice("phrase", 1, n - 1))
+        longer = phrase_counts(texts, range(n, n + 1), starts, bitmap(level)).withColumn("prefix", F.slice("phrase", 1, n - 1))
         level = stored(longer.join(level.withColumnRenamed("phrase", "prefix"), "prefix").select(
             "phrase", "lang", "n", F.concat("parts", F.array("a")).alias("parts")), "phrases")
         grown.append(level)

@@ -204,61 +204,14 @@ def career_means(app: DataFrame, columns: list[str], key: str = "fighter_id",
     return _drop_sums(_career_from_sums(out, columns, suffix), columns)
 
 
-def prior_form(app: DataFrame, columns: list[str], ns: tuple[int, ...] = (3, 5), key: str = "fighter_id",
-               order: list[str] = APPEARANCE_ORDER, groups: dict | None = None) -> DataFrame:
-    """``prior_method_record``, ``career_means`` and ``recent_means`` together.
+def prior_form(app: DataFrame, columns: list[str], key: str = "fighter_id", order: list[str] = APPEARANCE_ORDER,
+               groups: dict | None = None) -> DataFrame:
+    """``prior_method_record`` and ``career_means`` together.
 
-    The first two rest on prior sums in the same order, so one two-level pass
-    gives them all.
+    Both rest on prior sums in the same order, so one two-level pass gives them.
     """
     pri = prior_aggregates(app, [key], order, method_aggs(groups) + _value_sums(columns))
-    out = _drop_sums(_career_from_sums(pri, columns), columns)
-    return recent_means(out, columns, ns, key, order)
-
-
-def _latest(df: DataFrame, keys: list[str], order: list[str], columns: list[str], n: int) -> DataFrame:
-    """Adds ``_last<col>``: up to ``n`` or more values from the non-null arrays
-    in earlier rows, newest first.
-
-    Each pass puts the nearest earlier array before what that row itself had
-    behind it. All passes share one partitioning and sort order.
-    """
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    none = F.array().cast("array<double>")
-    for i in range(n):
-        df = df.withColumns({f"_last{c}": F.coalesce(F.last(
-            F.when(F.col(c).isNotNull(), F.slice(F.concat(c, f"_last{c}"), 1, n) if i else F.col(c)),
-            ignorenulls=True).over(w), none) for c in columns})
-    return df
-
-
-def recent_means(app: DataFrame, columns: list[str], ns: tuple[int, ...] = (3, 5), key: str = "fighter_id",
-                 order: list[str] = APPEARANCE_ORDER) -> DataFrame:
-    """``<col>_last<n>``: mean of the last ``n`` non-null earlier values (fewer if
-    there are fewer, 0 if none).
-
-    The last values are carried along each chunk, and the end of each chunk is
-    carried into the later ones, so a mean only ever sums its own ``n`` values.
-    """
-    n = max(ns)
-    held = {c: f"_v{i}" for i, c in enumerate(columns)}
-    rows = app.withColumns({v: F.when(F.col(c).isNotNull(), F.array(F.col(c).cast("double"))) for c, v in held.items()})
-    local = _latest(rows, [key, "_chunk"], order, list(held.values()), n)
-    ends = local.groupBy(key, "_chunk").agg(*[
-        F.max_by(F.slice(F.concat(v, f"_last{v}"), 1, n), F.when(F.col(v).isNotNull(), F.struct(*order))).alias(v)
-        for v in held.values()])
-    carry = _latest(ends, [key], ["_chunk"], list(held.values()), n).select(
-        key, "_chunk", *[F.col(f"_last{v}").alias(f"_before{v}") for v in held.values()])
-    none = F.array().cast("array<double>")
-    out = local.join(carry, [key, "_chunk"], "left").withColumns({
-        v: F.slice(F.concat(f"_last{v}", F.coalesce(f"_before{v}", none)), 1, n) for v in held.values()})
-
-    def mean(v: str, k: int) -> Column:
-        total = F.aggregate(F.slice(v, 1, k), F.lit(0.0), lambda a, x: a + x)
-        return F.when(F.size(v) > 0, total / F.least(F.size(v), F.lit(k))).otherwise(F.lit(0.0))
-
-    return out.select(*[F.col(c) for c in app.columns],
-                      *[mean(v, k).alias(f"{c}_last{k}") for c, v in held.items() for k in ns])
+    return _drop_sums(_career_from_sums(pri, columns), columns)
 
 
 def activity(app: DataFrame, key: str = "fighter_id", order: list[str] = APPEARANCE_ORDER,

@@ -14,6 +14,14 @@ LEGACY_WEIGHT_CLASSES = (
     "Women's Flyweight", "Women's Bantamweight", "Women's Featherweight", "Catch Weight",
 )
 
+#: The detailed statistics of a corner that recent form averages, beside the per-bout rates.
+DETAILED_STATS = (
+    "sig_str_landed", "sig_str_atmpted", "total_str_landed", "total_str_atmpted", "total_str_acc",
+    "td_landed", "td_atmpted", "sub_att", "ctrl",
+    *[f"{part}_{x}" for part in ("head", "body", "leg", "dist", "clinch", "ground") for x in ("landed", "atmpted", "acc")],
+    *[f"landed_{part}_per" for part in ("head", "body", "leg", "dist", "clinch", "ground")],
+)
+
 CORNER_NAMES = {"r": "red", "b": "blue"}
 
 # Per-corner statistics carried onto an appearance.

@@ -13,9 +13,14 @@ from pyspark.sql import functions as F
 from cornerstat.operators import bouts as B
 from cornerstat.operators import history as H
 from cornerstat.operators import reshape as R
+from cornerstat.operators.recent import recent_means
 from cornerstat.sources.tables import read_table
 
 
+#: What recent form averages: the eight per-bout rates and the detailed statistics.
+FORM_COLUMNS = (*[f"rate_{n}" for n in B.RATE_NAMES], *R.DETAILED_STATS)
+
+
 def load_bouts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct details joined to distinct results, with ``label``."""
     return B.label_outcomes(B.join_bouts(read_table(spark, root, "bout_details"),
@@ -102,8 +107,8 @@ def appearances_of(bouts: DataFrame, population: str = "all", with_rates: bool =
         bouts = B.filter_outcomes(bouts)
     stems = R.APPEARANCE_STATS
     if with_rates:
-        bouts = B.add_bout_rates(bouts)
-        stems = stems + tuple(f"rate_{n}" for n in B.RATE_NAMES)
+        bouts = B.add_bout_rates(B.recompute_accuracy(bouts))
+        stems = tuple(dict.fromkeys(stems + FORM_COLUMNS))
     return H.with_order_keys(R.to_appearances(bouts, stems=stems), key="fighter_id", chunk_rows=chunk_rows)
 
 
@@ -137,10 +142,9 @@ def career_form(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_form(spark: SparkSession, root: str) -> DataFrame:
-    """Means of the eight per-bout rates over each fighter's last 3 and last 5 earlier decided bouts."""
-    rates = [f"rate_{n}" for n in B.RATE_NAMES]
+    """Means of the per-bout rates and detailed statistics over each fighter's last 3 and last 5 earlier decided bouts."""
     app = appearances(spark, root, "decided", with_rates=True)
-    return H.recent_means(app, rates).select(*KEYS, *[f"{r}_last{n}" for r in rates for n in (3, 5)])
+    return recent_means(app, list(FORM_COLUMNS)).select(*KEYS, *[f"{c}_last{n}" for c in FORM_COLUMNS for n in (3, 5)])
 
 
 def _activity(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,11 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from cornerstat.operators import bouts as B
 from cornerstat.operators import history as H
+from cornerstat.operators.recent import recent_means
 from cornerstat.plans import bout_jobs, training_jobs as T
 
 
@@ -17,10 +19,12 @@ def test_prune_drops_null_heavy_columns_then_rows(spark):
     assert frac.columns == ["fight_id", "label", "x", "y"] and frac.count() == 1
 
 
-def test_recent_means_match_a_plain_loop(spark, odd):
-    app = bout_jobs.appearances(spark, odd, "decided", with_rates=True)
-    cols = [f"rate_{n}" for n in B.RATE_NAMES]
-    got = H.recent_means(app, cols).select("fight_id", "corner", *[f"{c}_last{n}" for c in cols for n in (3, 5)])
+@pytest.mark.parametrize("chunk_rows", [1_000_000, 2])
+def test_recent_means_match_a_plain_loop(spark, odd, chunk_rows):
+    cols = list(bout_jobs.FORM_COLUMNS)
+    assert len(cols) == 41
+    app = bout_jobs.appearances_of(bout_jobs.load_bouts(spark, odd), "decided", True, chunk_rows)
+    got = recent_means(app, cols).select("fight_id", "corner", *[f"{c}_last{n}" for c in cols for n in (3, 5)])
     pdf = app.select("fight_id", "corner", "fighter_id", "_dk", *cols).toPandas()
     want = {}
     for _, g in pdf.sort_values(["fighter_id", "_dk", "fight_id", "corner"]).groupby("fighter_id"):
@@ -34,11 +38,18 @@ def test_recent_means_match_a_plain_loop(spark, odd):
                 if v is not None and not math.isnan(v):
                     seen[c].append(v)
     rows = got.collect()
-    assert len(rows) == len(pdf)
+    assert len(rows) == len(pdf) > 0
     for r in rows:
-        for c in cols:
-            for n in (3, 5):
-                assert abs(r[f"{c}_last{n}"] - want[(r.fight_id, r.corner, f"{c}_last{n}")]) < 1e-9
+        for name in got.columns[2:]:
+            assert abs(r[name] - want[(r.fight_id, r.corner, name)]) < 1e-9, name
+
+
+def test_recent_means_need_no_more_plan_for_more_columns(spark):
+    rows = spark.range(3).select(F.lit("a").alias("fighter_id"), F.lit("x").alias("fight_id"), F.lit("red").alias("corner"), F.lit(
+        0).alias("_dk"), F.lit(0).cast("long").alias("_chunk"), *[F.col("id").cast("double").alias(f"c{i}") for i in range(40)])
+    sizes = {k: len(recent_means(rows, [f"c{i}" for i in range(k)])._jdf.queryExecution().optimizedPlan().treeString().splitlines())
+             for k in (1, 40)}
+    assert sizes[1] == sizes[40]
 
 
 def test_training_table_carries_prior_records(spark, sf001):
@@ -58,9 +69,9 @@ def test_fused_passes_equal_the_separate_operators(spark, odd):
     dec = bout_jobs.appearances(spark, odd, "decided", with_rates=True)
     cols = [f"rate_{n}" for n in B.RATE_NAMES]
     feats = ([f"{w}_by_{g}" for w in ("wins", "losses") for g in H.METHOD_GROUPS]
-             + [f"{c}_career" for c in cols] + [f"{c}_last{n}" for c in cols for n in (3, 5)])
+             + [f"{c}_career" for c in cols])
     fused = H.prior_form(dec, cols).select("fight_id", "corner", *feats)
-    apart = H.recent_means(H.career_means(H.prior_method_record(dec), cols), cols).select("fight_id", "corner", *feats)
+    apart = H.career_means(H.prior_method_record(dec), cols).select("fight_id", "corner", *feats)
     assert fused.count() == apart.count() == dec.count()
     assert fused.exceptAll(apart).count() == 0 and apart.exceptAll(fused).count() == 0
 

@@ -115,8 +115,8 @@ def page_labels(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFra
     Page ids and document ids are unrelated, so texts are compared by digest,
     white space aside. A text that several documents share is bad if any label says so.
     """
-    marked = docs.join(labels.where("quality IS NOT NULL"), "doc_id").select(
-        text_digest(F.col("text")).alias("digest"), (1 - F.col("quality")).alias("bad"))
+    digests = docs.select("doc_id", text_digest(F.col("text")).alias("digest"))  # before the join, which then moves no text
+    marked = digests.join(labels.where("quality IS NOT NULL"), "doc_id").select("digest", (1 - F.col("quality")).alias("bad"))
     known = stored(marked.groupBy("digest").agg(F.max("bad").alias("bad")), "labelled-texts")
     return article_digest(pages).join(known, "digest").select("page_id", "bad")
 

@@ -1,13 +1,16 @@
-"""Removes passages that repeat within or across documents, line by line.
-
-Lines are normalised and hashed, and equal digests are grouped over the whole
-corpus. The first occurrence in the document with the smallest id stays; of the
-others, also in that document, a run goes if it is long enough to be a passage.
-Greetings, licence lines and other short repeats stay everywhere.
+"""Removes passages that repeat within or across documents, clause by clause.
+
+Texts are cut after punctuation and line ends. The clauses are normalised and
+hashed, and equal digests are grouped over the whole corpus, so a passage is
+found wherever in a line it begins and ends. The first occurrence in the document
+with the smallest id stays; of the others, also in that document, a run goes if it
+is long enough to be a passage. Greetings, licence lines and other short repeats
+stay everywhere, and so do the words of a clause that a passage holds only in part.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +21,33 @@ from cornerstat.llm.batches import annotate
 from cornerstat.session import stored
 from cornerstat.sources.tables import read_table
 
-#: A run of repeated lines counts as a passage from this many words on.
-PASSAGE_WORDS = 40
+#: A run of whole repeated clauses counts as a passage from this many words on. A passage of 50 words that begins
+#: and ends inside clauses holds about so many in whole ones.
+PASSAGE_WORDS = 36
+#: Clauses end after one of these; a clause has a word if it has any other character than these and white space.
+CLAUSE_END = r"(?<=[.!?,;:\n])"
+HAS_WORD = r"[^ \t\n\x0b\f\r.!?,;:]"
 RESULT = StructType([StructField("kept_text", StringType()), StructField("removed", ArrayType(ArrayType(LongType())))])
 
 
 def cut_runs(text: str, repeated: set[int], passage_words: int = PASSAGE_WORDS) -> tuple[str, list[list[int]]]:
-    """The text without long runs of repeated lines, and their [start, end) offsets in the original.
+    """The text without long runs of repeated clauses, and their [start, end) offsets in the original.
 
-    ``repeated`` has line numbers. Lines without words don't end a run.
+    ``repeated`` has clause numbers. Clauses without words don't end a run.
     """
     runs, run, at = [], None, 0
-    for i, line in enumerate(text.split("\n")):
-        end = at + len(line) + 1
+    for i, clause in enumerate(re.split(CLAUSE_END, text)):
+        end = at + len(clause)
         if i in repeated:
             run = run or [at, end, 0]
-            run[1:] = [end, run[2] + len(line.split())]
-        elif run and line.strip():
+            run[1:] = [end, run[2] + len(clause.split())]
+        elif run and re.search(HAS_WORD, clause):
             runs.append(run)
             run = None
+        elif run:
+            run[1] = end
         at = end
-    removed = [[a, min(b, len(text))] for a, b, n in runs + [run] * bool(run) if n >= passage_words]
+    removed = [[a, b] for a, b, n in runs + [run] * bool(run) if n >= passage_words]
     parts, at = [], 0
     for a, b in removed:
         parts.append(text[at:a])
@@ -51,21 +60,23 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """``docs`` as the struct ``row``, with ``kept_text`` and ``removed`` (offsets of what went).
 
     Null texts stay null. Repeated rows (same id and text) are one document and
-    keep the same lines. Rows of one id with different texts are ranked by text.
-    Rows without an id rank first.
+    keep the same clauses. Rows of one id with different texts are ranked by text.
+    Rows without an id rank first. Very long texts are compared whole, and an
+    empty table stays empty. Columns of any name stay inside ``row``.
     """
     text = F.col(text_col)
-    line = F.trim(F.regexp_replace(F.lower("line"), r"\s+", " "))
-    lines = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("version")).alias("doc"),
-                        F.posexplode(F.split(text, "\n")).alias("no", "line")).where(r"line rlike '\\S'")
-    lines = stored(lines.select("doc", "no", F.unhex(F.md5(line)).alias("digest")), "lines")
-    first = lines.groupBy("digest").agg(F.min(F.struct("doc", "no")).alias("first"), F.count("no").alias("n"))
-    # Stored, so that the join can split a line that very many documents share.
+    words = F.trim(F.regexp_replace(F.lower("clause"), r"[\s.!?,;:]+", " "))
+    clauses = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("version")).alias("doc"),
+                          F.posexplode(F.split(text, CLAUSE_END)).alias("no", "clause")).where(F.col("clause").rlike(HAS_WORD))
+    # Chance collisions of 64 bits concern single clauses, which are too short to go.
+    clauses = stored(clauses.select("doc", "no", F.xxhash64(words).alias("digest")), "clauses")
+    first = clauses.groupBy("digest").agg(F.min(F.struct("doc", "no")).alias("first"), F.count("no").alias("n"))
+    # Stored, so that the join can split a clause that very many documents share.
     first = stored(first.where("n > 1").select("digest", "first"), "repeated-digests")
-    later = lines.join(first, "digest").where("struct(doc, no) != first")
+    later = clauses.join(first, "digest").where("struct(doc, no) != first")
     own = later.groupBy(F.col("doc.id").alias("id"), F.col("doc.version").alias("version")).agg(
         F.collect_set("no").alias("repeated"))
-    own = stored(own, "repeated-lines")
+    own = stored(own, "repeated-clauses")
     source = docs.select(F.struct("*").alias("doc")).join(
         own, F.col(f"doc.{id_col}").eqNullSafe(F.col("id")) & (F.xxhash64(f"doc.{text_col}") == F.col("version")), "left")
 

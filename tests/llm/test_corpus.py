@@ -212,6 +212,20 @@ def test_passages_repeated_in_one_document_go(spark):
     assert got == [(0, "a\nb\na"), (1, once), (1, once), (2, "else")]
 
 
+def test_passages_are_found_anywhere_in_a_line(spark):
+    # Invented sentences of seven words; a passage of eight of them starts and ends inside other lines.
+    sentence = lambda i: " ".join(f"{w}{i}" for w in WORDS[:7]) + "."
+    passage = " ".join(sentence(i) for i in range(8))
+    rows = [(1, f"one two {passage} three four"), (2, f"five, six {passage} seven\neight"), (3, "nine " + sentence(0) + " ten")]
+    got = {r.row.doc_id: r for r in repeated_lines.remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].removed == got[3].removed == [] and got[1].kept_text == rows[0][1]
+    (a, b), = got[2].removed
+    # The first sentence shares its clause with other words and stays.
+    assert rows[1][1][a:b].strip() == passage[len(sentence(0)) + 1:]
+    assert got[2].kept_text == rows[1][1][:a] + rows[1][1][b:]
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(3, "http://a/3 x", "same"), (1, None, "same"), (2, "http://b\n", "é€"), (4, "u", None), (5, "u", ""), (None, "u", "z")]
     index = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"file://{tmp_path}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cornerstat.functions.exprs import strip_ws
 from cornerstat.operators.bouts import CORNERS
 
 # Weight classes of the older flat layout, written as it writes them.
@@ -41,7 +42,7 @@ def to_appearances(bouts: DataFrame, stems: tuple[str, ...] = APPEARANCE_STATS,
     """Two rows per labelled bout, one per corner, in a single scan.
 
     Each row has fight_id, corner ('red' / 'blue'), fighter_id, fighter_name
-    (trimmed), opponent_id, date, year, result ('win', 'loss', 'draw',
+    (without white space at its ends), opponent_id, date, year, result ('win', 'loss', 'draw',
     'no_contest'), the shared bout columns and the corner's own ``stems``
     without their prefix. Built with ``inline(array(struct, struct))`` rather
     than a union, so the input is read once.
@@ -49,7 +50,7 @@ def to_appearances(bouts: DataFrame, stems: tuple[str, ...] = APPEARANCE_STATS,
     def side(c: str, o: str, own_label: int) -> F.Column:
         fields = [F.lit(CORNER_NAMES[c]).alias("corner"),
                   F.col(f"{c}_id").alias("fighter_id"),
-                  F.trim(F.col(f"{c}_name")).alias("fighter_name"),
+                  strip_ws(f"{c}_name").alias("fighter_name"),
                   F.col(f"{o}_id").alias("opponent_id"),
                   result_expr(own_label).alias("result")]
         fields += [F.col(f"{c}_{s}").alias(s) for s in stems]

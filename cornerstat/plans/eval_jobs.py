@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cornerstat.operators import evaluate as E
+from cornerstat.plans.legacy_jobs import ATTACH_ODDS_SQL, attach_odds
 from cornerstat.sources.tables import read_table
 
 
@@ -42,6 +44,39 @@ def best_model_per_metric(spark: SparkSession, root: str) -> DataFrame:
     return E.best_model_per_metric(E.compare_models(_scores(spark, root)))
 
 
+def betting_returns(spark: SparkSession, root: str) -> DataFrame:
+    """What one unit on each prediction would have returned at the bookmakers' odds, beside always backing red.
+
+    Bouts without both odds are scored, but not bet on.
+    """
+    odds = attach_odds(spark, root).where("red_odds != 0 AND blue_odds != 0").select("fight_id", "red_odds", "blue_odds")
+    red, blue = (F.when(F.col("label") != side, -1.0).when(F.col(c) > 0, F.col(c) / 100).otherwise(-100 / F.col(c))
+                 for side, c in enumerate(("red_odds", "blue_odds")))
+    own = F.when(F.col("prediction") == 0, red).otherwise(blue)
+    bets = _scores(spark, root).join(odds, "fight_id", "left").withColumn("bet", F.col("red_odds").isNotNull())
+    zero = F.lit(0.0)
+    return bets.groupBy("model", "variant").agg(
+        F.count("fight_id").alias("n_scored"), F.count_if("bet").alias("n_bets"),
+        F.count_if(F.col("bet") & (F.col("prediction") == F.col("label"))).alias("n_won"),
+        F.coalesce(F.sum(F.when(F.col("bet"), own)), zero).alias("profit"),
+        F.avg(F.when(F.col("bet"), own)).alias("return_on_stake"),
+        F.coalesce(F.sum(F.when(F.col("bet"), red)), zero).alias("red_profit"))
+
+
+BETTING_RETURNS_SQL = f"""
+WITH o AS ({ATTACH_ODDS_SQL}),
+b AS (SELECT s.*, o.red_odds <> 0 AND o.blue_odds <> 0 AS bet,
+        CASE WHEN s.label = 1 THEN -1 WHEN red_odds > 0 THEN red_odds / 100 ELSE 100 / abs(red_odds) END AS red,
+        CASE WHEN s.label = 0 THEN -1 WHEN blue_odds > 0 THEN blue_odds / 100 ELSE 100 / abs(blue_odds) END AS blue
+      FROM model_scores s LEFT JOIN o USING (fight_id))
+SELECT model, variant, count(*) AS n_scored, count(*) FILTER (WHERE bet) AS n_bets,
+  count(*) FILTER (WHERE bet AND prediction = label) AS n_won,
+  coalesce(sum(CASE prediction WHEN 0 THEN red ELSE blue END) FILTER (WHERE bet), 0)::DOUBLE AS profit,
+  avg(CASE prediction WHEN 0 THEN red ELSE blue END) FILTER (WHERE bet) AS return_on_stake,
+  coalesce(sum(red) FILTER (WHERE bet), 0)::DOUBLE AS red_profit
+FROM b GROUP BY model, variant
+"""
+
 CONFUSION_MATRIX_SQL = """
 WITH g AS (SELECT DISTINCT model, variant FROM model_scores),
 cells(label, prediction) AS (VALUES (0, 0), (0, 1), (1, 0), (1, 1))

@@ -9,16 +9,16 @@ same results for DuckDB, with the split expressed by the same seeded md5 key.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerstat.operators import bouts as B
+from cornerstat.operators import density
 from cornerstat.operators import modeling as ML
 from cornerstat.operators import prepare as P
-from cornerstat.operators.correlate import blank_constant, pairs_from_matrix, pearson_pairs, qualifying_submatrix, strongest_pairs
+from cornerstat.operators.correlate import pearson_pairs, qualifying_submatrix, strongest_pairs
 from cornerstat.operators.kendall import kendall_pairs
+from cornerstat.operators.ranks import spearman_pairs
 from cornerstat.plans.bout_jobs import BOUTS_SQL, _rate_sql, load_bouts
 from cornerstat.session import fresh_dir, stored
 from cornerstat.sources.tables import read_table
@@ -168,6 +168,11 @@ def feature_distributions(spark: SparkSession, root: str) -> DataFrame:
     return P.distributions(split_dataset(spark, root), ["division"], NUMERIC_COLUMNS)
 
 
+def density_curves(spark: SparkSession, root: str) -> DataFrame:
+    """The smooth density curve of every numeric train feature, to draw over its histogram."""
+    return density.density_curves(_train_rows(spark, root), NUMERIC_COLUMNS)
+
+
 def _train_rows(spark: SparkSession, root: str) -> DataFrame:
     return split_dataset(spark, root).filter(F.col("split") == P.TRAIN)
 
@@ -178,14 +183,8 @@ def pearson_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def spearman_correlation(spark: SparkSession, root: str) -> DataFrame:
-    """Spearman rank correlation of every ordered pair over train (mean ranks for ties).
-
-    MLlib ranks each column with a distributed sort, then correlates the ranks.
-    """
-    train = _train_rows(spark, root)
-    vec = VectorAssembler(inputCols=NUMERIC_COLUMNS, outputCol="_features").transform(train)
-    matrix = Correlation.corr(vec, "_features", "spearman").first()[0].toArray().tolist()
-    return pairs_from_matrix(spark, NUMERIC_COLUMNS, blank_constant(train, NUMERIC_COLUMNS, matrix))
+    """Spearman rank correlation of every ordered pair over train (mean ranks for ties)."""
+    return spearman_pairs(_train_rows(spark, root), NUMERIC_COLUMNS)
 
 
 def kendall_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -197,6 +196,22 @@ def kendall_correlation(spark: SparkSession, root: str) -> DataFrame:
     return kendall_pairs(_train_rows(spark, root), NUMERIC_COLUMNS)
 
 
+def processed_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """All three coefficients of every ordered pair of processed train columns: scaled numbers and encoded divisions."""
+    df = split_dataset(spark, root)
+    levels = P.fit_vocabulary(df, "division")
+    train = P.fit_scaler(df, NUMERIC_COLUMNS, "standard").apply(df).filter(F.col("split") == P.TRAIN)
+    named = {c: F.col(c) for c in NUMERIC_COLUMNS} | {
+        f"division_{v}": (F.col("division") == F.lit(v)).cast("double") for v in levels}
+    short = {f"p{i}": name for i, name in enumerate(named)}  # levels may hold any character
+    rows = stored(train.select(*[c.alias(p) for p, c in zip(short, named.values())]), "processed-train")
+    out = pearson_pairs(rows, list(short)).withColumnRenamed("r", "pearson")
+    for name, pairs in (("spearman", spearman_pairs), ("kendall", kendall_pairs)):
+        out = out.join(pairs(rows, list(short)).withColumnRenamed("r", name), ["col_a", "col_b"])
+    full = F.create_map(*[F.lit(x) for item in short.items() for x in item])
+    return out.withColumns({c: F.element_at(full, F.col(c)) for c in ("col_a", "col_b")})
+
+
 def correlated_features(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
     """Pearson sub-matrix of features with some strong but imperfect partner."""
     return qualifying_submatrix(pearson_correlation(spark, root), threshold)
@@ -331,6 +346,16 @@ SELECT g."column", NULL, g.bin, g.lower, g.upper, coalesce(b.n, 0)
 FROM grid g LEFT JOIN binned b USING ("column", bin)
 """
 
+DENSITY_CURVES_SQL = SPLIT_SQL + """,
+long AS (UNPIVOT (SELECT """ + ", ".join(f"{c}::DOUBLE AS {c}" for c in NUMERIC_COLUMNS) + """ FROM sp WHERE split = 'train')
+         ON """ + _NUM_LIST + """ INTO NAME "column" VALUE v),
+st AS (SELECT "column", count(*) AS n, stddev_samp(v) * pow(count(*), -0.2) AS h, min(v) AS lo, max(v) AS hi
+       FROM long GROUP BY "column" HAVING count(DISTINCT v) > 12),
+grid AS (SELECT *, i::INT AS point, lo + (i - 1) * (hi - lo) / 199 AS x FROM st, range(1, 201) t(i))
+SELECT "column", point, x, avg(exp(-0.5 * pow((x - v) / h, 2)) / (h * sqrt(2 * pi()))) AS density
+FROM grid JOIN long USING ("column") GROUP BY "column", point, x
+"""
+
 _PAIRS = ", ".join(f"('{a}', '{b}')" for a in NUMERIC_COLUMNS for b in NUMERIC_COLUMNS)
 
 PEARSON_CORRELATION_SQL = SPLIT_SQL + f""",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cornerstat.functions.exprs import strip_ws
 from cornerstat.operators import bouts as B
 from cornerstat.operators import history as H
 from cornerstat.plans.bout_jobs import APPEARANCES_SQL, BOUTS_SQL, appearances, load_bouts
@@ -18,8 +19,8 @@ def chronological(spark: SparkSession, root: str) -> DataFrame:
     """
     bouts = load_bouts(spark, root)
     day = F.coalesce(F.datediff("date", F.lit("1970-01-01")), F.lit(2 ** 31 - 1))
-    rows = bouts.select("fight_id", "date", "event_name", F.trim("r_name").alias("r_name"),
-                        F.trim("b_name").alias("b_name"), "method", "winner_id", day.alias("_day"))
+    rows = bouts.select("fight_id", "date", "event_name", strip_ws("r_name").alias("r_name"),
+                        strip_ws("b_name").alias("b_name"), "method", "winner_id", day.alias("_day"))
     days = rows.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
     upto = F.sum("_n").over(Window.orderBy("_day"))
     days = days.select("_day", (upto - F.col("_n")).alias("_before"), F.sum("_n").over(Window.partitionBy()).alias("_all"))

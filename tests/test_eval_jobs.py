@@ -11,6 +11,7 @@ CASES = [
     (J.brier_score, J.BRIER_SCORE_SQL),
     (J.compare_models, J.COMPARE_MODELS_SQL),
     (J.best_model_per_metric, J.BEST_MODEL_PER_METRIC_SQL),
+    (J.betting_returns, J.BETTING_RETURNS_SQL),
 ]
 
 

@@ -142,3 +142,59 @@ def test_split_is_written_raw_and_processed(spark, sf0001, tmp_path):
         n = split.where(split.split == part).count()
         assert n == spark.read.parquet(str(tmp_path / "out/raw" / part)).count() > 0
         assert n == spark.read.parquet(str(tmp_path / "out/processed" / part)).count()
+
+
+def test_density_curves_follow_the_exact_density(spark, sf0001):
+    from tests.oracle import duck
+
+    got = J.density_curves(spark, sf0001).toPandas().set_index(["column", "point"])
+    want = duck(sf0001, J.DENSITY_CURVES_SQL).set_index(["column", "point"]).loc[got.index]
+    assert len(got) == len(want) == 200 * len(set(want.index.get_level_values(0))) > 0
+    assert ((got.x - want.x).abs() < 1e-9).all()
+    allowed = (0.01 * want.density).combine(0.001 * want.groupby("column").density.transform("max"), max)
+    assert ((got.density - want.density).abs() <= allowed).all()
+
+
+def test_density_curve_of_repeated_values(spark):
+    from cornerstat.operators.density import density_curves
+
+    values = [float(i % 13) for i in range(390)] + [None, 40.0]
+    got = density_curves(spark.createDataFrame([(v, 1.0) for v in values], "v double, same double"), ["v", "same"]).collect()
+    known = [v for v in values if v is not None]
+    mean = sum(known) / len(known)
+    h = math.sqrt(sum((v - mean) ** 2 for v in known) / (len(known) - 1)) * len(known) ** -0.2
+    assert len(got) == 200 and {r.column for r in got} == {"v"}
+    exact = {r.point: sum(math.exp(-((r.x - v) / h) ** 2 / 2) for v in known) / (len(known) * h * math.sqrt(2 * math.pi)) for r in got}
+    assert all(abs(r.density - exact[r.point]) <= 0.001 * max(exact.values()) for r in got)
+
+
+def test_spearman_with_a_value_that_half_of_the_rows_share(spark):
+    import pandas as pd
+
+    from cornerstat.operators.ranks import spearman_pairs
+
+    rows = [(float(0 if i % 2 else i % 17), float((i * 7) % 23), 1.0) for i in range(500)]
+    got = {(r.col_a, r.col_b): r.r for r in spearman_pairs(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"]).collect()}
+    want = pd.DataFrame(rows, columns=list("abc")).rank().corr()
+    assert abs(got["a", "b"] - want.loc["a", "b"]) < 1e-12 and got["a", "a"] == 1 and got["a", "c"] is None
+
+
+def test_processed_correlation_has_all_three_coefficients(spark, sf0001):
+    import numpy as np
+
+    got = J.processed_correlation(spark, sf0001).toPandas().set_index(["col_a", "col_b"])
+    df = J.split_dataset(spark, sf0001).where("split = 'train'").toPandas()
+    for v in df.division.unique():
+        df[f"division_{v}"] = (df.division == v).astype(float)
+    names = [c for c in df.columns if c in J.NUMERIC_COLUMNS or c.startswith("division_")]
+    assert len(got) == len(names) ** 2
+    data = df[names].astype(float)
+    signs = {c: np.sign(data[c].to_numpy()[:, None] - data[c].to_numpy()) for c in names}
+    for kind, want in (("pearson", data.corr()), ("spearman", data.rank().corr())):
+        for a in names:
+            for b in names:
+                assert abs(got.loc[(a, b), kind] - want.loc[a, b]) < 1e-8, (kind, a, b)
+    for a in names[::3]:
+        for b in names[::4]:
+            tau = (signs[a] * signs[b]).sum() / math.sqrt((signs[a] ** 2).sum() * (signs[b] ** 2).sum())
+            assert abs(got.loc[(a, b), "kendall"] - tau) < 1e-9, (a, b)

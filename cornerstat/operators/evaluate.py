@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cornerstat.functions.exprs import r4
-from cornerstat.operators.history import Agg, prior_aggregates
+from cornerstat.operators.history import Agg, in_ranges, prior_aggregates
 
 GROUP = ["model", "variant"]
 
@@ -83,22 +83,22 @@ def classification_metrics(scored: DataFrame, group: list[str] = GROUP) -> DataF
     return c.select(*group, *[r4(v).alias(k) for k, v in metrics.items()])
 
 
-def roc_auc(scored: DataFrame, group: list[str] = GROUP, buckets: int = 1024) -> DataFrame:
+def roc_auc(scored: DataFrame, group: list[str] = GROUP) -> DataFrame:
     """Area under the ROC curve: the chance that a random positive outranks a
     random negative, ties counting one half. Rows with a null probability are
     ignored; a group left with one class has no row.
 
     Rows are first counted per distinct probability (partial aggregation), and
     the running count of negatives below each probability comes from the
-    two-level prefix sum, bucketed by probability, so one model's rows never
-    meet in a single task.
+    two-level prefix sum over ranges of probabilities. Spark cuts the ranges by
+    the values themselves, so one model's rows never meet in a single task,
+    however closely its probabilities lie together.
     """
     p = F.col("probability")
     counts = (scored.filter(p.isNotNull())
               .groupBy(*group, "probability")
-              .agg(F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1"))
-              .withColumn("_chunk", F.floor(F.col("probability") * F.lit(buckets)).cast("long")))
-    below = prior_aggregates(counts, group, ["probability"], [Agg("neg_below", "sum", F.col("n0"))])
+              .agg(F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1")))
+    below = prior_aggregates(in_ranges(counts, [*group, "probability"]), group, ["probability"], [Agg("neg_below", "sum", F.col("n0"))])
     return (below.groupBy(*group)
             .agg(F.sum(F.col("n1") * (F.col("neg_below") + F.col("n0") * 0.5)).alias("_wins"),
                  F.sum("n0").alias("_n0"), F.sum("n1").alias("_n1"))

@@ -28,6 +28,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cornerstat.session import stored
+
 # Rows with a null date sort after every dated row.
 NULL_DATE_KEY = 100_000_000
 DEFAULT_CHUNK_DAYS = 365
@@ -68,6 +70,12 @@ def with_order_keys(df: DataFrame, date_col: str = "date", chunk_days: int = DEF
             .withColumn("_chunk", F.coalesce(F.col("_chunk"), F.lit(0).cast("long"))))
 
 
+def in_ranges(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df`` stored in ranges of about equal size, with the range as ``_chunk``, for ``prior_aggregates`` in this order."""
+    ranges = df.repartitionByRange(*order).withColumn("_chunk", F.spark_partition_id())
+    return stored(ranges, "ranges")
+
+
 def prior_aggregates(df: DataFrame, keys: list[str], order: list[str], aggs: list[Agg],
                      include_current: bool = False, chunk: str = "_chunk") -> DataFrame:
     """Add one column per ``Agg``: its value over the rows of the same ``keys``
@@ -118,42 +126,44 @@ def prior_record(app: DataFrame, key: str = "fighter_id", order: list[str] = APP
     ])
 
 
-def prior_streaks(app: DataFrame, key: str = "fighter_id", order: list[str] = APPEARANCE_ORDER,
-                  prior_count: str | None = None) -> DataFrame:
+def prior_streaks(app: DataFrame, key: str = "fighter_id", order: list[str] = APPEARANCE_ORDER) -> DataFrame:
     """Current and longest win and losing streaks going into each appearance.
 
-    With g the 1-based position of an appearance in the fighter's order, the
-    current win streak before it is (g - 1) minus the position of the latest
-    earlier non-win, and the longest is the greatest such run over earlier
-    wins. A draw is neither a win nor a loss, so it ends both streaks.
-    ``prior_count`` names a column already holding the number of earlier
-    appearances in the same order (as ``prior_record`` gives), which saves
-    one pass.
+    A draw is neither a win nor a loss, so it ends both streaks. Each chunk is
+    summed up by its length, the place of the first and last appearance that
+    ended a streak, and its longest streak. From these, the streak that reaches
+    into a chunk and the longest one before it follow for all chunks at once, so
+    a single pass over the appearances is enough.
     """
-    r = F.col("result")
-    if prior_count:
-        out = app.withColumn("_g", F.col(prior_count) + 1)
-    else:
-        out = prior_aggregates(app, [key], order, [Agg("_g", "sum", F.lit(1).cast("long"))], include_current=True)
-    out = prior_aggregates(out, [key], order, [
-        Agg("_last_nonwin", "max", F.when(r != "win", F.col("_g"))),
-        Agg("_last_nonloss", "max", F.when(r != "loss", F.col("_g"))),
-    ])
-    out = out.withColumns({
-        "current_win_streak": F.col("_g") - 1 - F.coalesce(F.col("_last_nonwin"), F.lit(0)),
-        "current_lose_streak": F.col("_g") - 1 - F.coalesce(F.col("_last_nonloss"), F.lit(0)),
-        "_run_win": F.when(r == "win", F.col("_g") - F.coalesce(F.col("_last_nonwin"), F.lit(0))),
-        "_run_loss": F.when(r == "loss", F.col("_g") - F.coalesce(F.col("_last_nonloss"), F.lit(0))),
-    })
-    out = prior_aggregates(out, [key], order, [
-        Agg("_best_win", "max", F.col("_run_win")),
-        Agg("_best_loss", "max", F.col("_run_loss")),
-    ])
-    return (out.withColumn("longest_win_streak", F.coalesce(F.col("_best_win"), F.lit(0)).cast("long"))
-            .withColumn("longest_lose_streak", F.coalesce(F.col("_best_loss"), F.lit(0)).cast("long"))
-            .withColumn("current_win_streak", F.col("current_win_streak").cast("long"))
-            .withColumn("current_lose_streak", F.col("current_lose_streak").cast("long"))
-            .drop("_g", "_last_nonwin", "_last_nonloss", "_run_win", "_run_loss", "_best_win", "_best_loss"))
+    place = Window.partitionBy(key, "_chunk").orderBy(*order)
+    before, earlier = place.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy(key).orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    kinds = {"win": "win", "lose": "loss"}
+    zero = F.lit(0)
+    rows = app.withColumn("_g", F.row_number().over(place))
+    ends = {k: F.when(F.col("result") != result, F.col("_g")) for k, result in kinds.items()}
+    rows = rows.withColumns({f"_first_{k}": F.min(e).over(before) for k, e in ends.items()}
+                            | {f"_last_{k}": F.max(e).over(before) for k, e in ends.items()})
+    rows = rows.withColumns({f"_run_{k}": F.when(F.col("result") == result, F.col("_g") - F.coalesce(f"_last_{k}", zero))
+                             for k, result in kinds.items()})
+    chunks = rows.groupBy(key, "_chunk").agg(F.count("_g").alias("_n"), *[
+        f(x).alias(f"{name}_{k}") for k, e in ends.items() for name, f, x in (
+            ("first", F.min, e), ("last", F.max, e), ("best", F.max, F.col(f"_run_{k}")))])
+    chunks = chunks.withColumn("_from", F.coalesce(F.sum("_n").over(earlier), zero))
+    chunks = chunks.withColumns({f"_in_{k}": F.col("_from") - F.coalesce(
+        F.max(F.col("_from") + F.col(f"last_{k}")).over(earlier), zero) for k in kinds})
+    # A chunk's first streak goes on from the one that reaches into it.
+    joined = {k: F.col(f"_in_{k}") + F.coalesce(F.col(f"first_{k}") - 1, F.col("_n")) for k in kinds}
+    carried = chunks.select(key, "_chunk", *[f"_in_{k}" for k in kinds], *[
+        F.max(F.greatest(f"best_{k}", joined[k])).over(earlier).alias(f"_best_{k}") for k in kinds])
+    out = rows.withColumns({f"_run_{k}": F.max(f"_run_{k}").over(before) for k in kinds}).join(carried, [key, "_chunk"], "left")
+    streaks = {}
+    for k in kinds:
+        reach, first, last = F.coalesce(f"_in_{k}", zero), F.col(f"_first_{k}"), F.col(f"_last_{k}")
+        streaks[f"current_{k}_streak"] = (F.col("_g") - 1 + F.when(last.isNull(), reach).otherwise(-last)).cast("long")
+        streaks[f"longest_{k}_streak"] = F.greatest(
+            zero, f"_best_{k}", f"_run_{k}", reach + F.coalesce(first, F.col("_g")) - 1).cast("long")
+    return out.select(*app.columns, *[v.alias(name) for name, v in streaks.items()])
 
 
 METHOD_GROUPS = {

@@ -10,24 +10,19 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cornerstat.operators.correlate import blank_constant, pairs_from_matrix
+from cornerstat.operators.history import Agg, in_ranges, prior_aggregates
 from cornerstat.session import stored
 
 
 def mean_ranks(values: DataFrame) -> DataFrame:
     """``c``, ``v`` and ``rank`` for each distinct value ``v`` of each column ``c``; tied rows share their mean rank."""
-    counts = values.groupBy("c", "v").agg(F.count("c").alias("n"))
-    part = F.spark_partition_id().alias("part")
-    placed = stored(counts.repartitionByRange("c", "v").sortWithinPartitions("c", "v").select("c", "v", "n", part), "value-counts")
-    earlier = Window.partitionBy("c").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = placed.groupBy("c", "part").agg(F.sum("n").alias("n")).select(
-        "c", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    upto = F.sum("n").over(Window.partitionBy("c", "part").orderBy("v"))
-    return placed.withColumn("upto", upto).join(F.broadcast(before), ["c", "part"]).select(
-        "c", "v", (F.col("before") + F.col("upto") - (F.col("n") - 1) / 2).alias("rank"))
+    counts = in_ranges(values.groupBy("c", "v").agg(F.count("c").alias("n")), ["c", "v"])
+    return prior_aggregates(counts, ["c"], ["v"], [Agg("before", "sum", F.col("n"))]).select(
+        "c", "v", (F.col("before") + (F.col("n") + 1) / 2).alias("rank"))
 
 
 def spearman_pairs(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -45,3 +45,20 @@ def test_auc_ties_count_half(spark):
                                      "prediction int, probability double")
     # positives 0.5, 0.9 against negatives 0.5, 0.1: (0.5 + 1 + 1 + 1) / 4
     assert E.roc_auc(df).collect()[0]["roc_auc"] == pytest.approx(0.875)
+
+
+def test_auc_of_close_probabilities_uses_many_ranges(spark):
+    from cornerstat.operators.history import in_ranges
+
+    rows = [("m", "v", i % 3 == 0, 0.5 + i * 1e-9) for i in range(3000)]
+    df = spark.createDataFrame(rows, "model string, variant string, blue boolean, probability double").selectExpr(
+        "model", "variant", "int(blue) AS label", "0 AS prediction", "probability")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sizes = [r["count"] for r in in_ranges(df, ["model", "variant", "probability"]).groupBy("_chunk").count().collect()]
+        got = E.roc_auc(df).first().roc_auc
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(sizes) > 4 and max(sizes) < 1000
+    blue, red = [p for *_, b, p in rows if b], [p for *_, b, p in rows if not b]
+    assert abs(got - sum(b > r for b in blue for r in red) / (len(blue) * len(red))) < 1e-12

@@ -75,11 +75,26 @@ def test_fused_passes_equal_the_separate_operators(spark, odd):
     assert fused.count() == apart.count() == dec.count()
     assert fused.exceptAll(apart).count() == 0 and apart.exceptAll(fused).count() == 0
 
-    rec = bout_jobs.appearances(spark, odd, "record")
-    streaks = ["current_win_streak", "current_lose_streak", "longest_win_streak", "longest_lose_streak"]
-    reused = H.prior_streaks(H.prior_record(rec), prior_count="total_fights").select("fight_id", "corner", *streaks)
-    alone = H.prior_streaks(rec).select("fight_id", "corner", *streaks)
-    assert reused.exceptAll(alone).count() == 0 and alone.exceptAll(reused).count() == 0
+
+@pytest.mark.parametrize("chunk_rows", [1, 3, 1_000_000])
+def test_streaks_match_a_plain_loop(spark, chunk_rows):
+    import datetime
+    import random
+
+    rng = random.Random(4)
+    rows = [(f"f{i:03}", "red", rng.choice("aaab"), rng.choice(["win"] * 5 + ["loss"] * 3 + ["draw"]),
+             datetime.date(2020, 1, 1) + datetime.timedelta(rng.randint(0, 90))) for i in range(250)]
+    df = spark.createDataFrame(rows, "fight_id string, corner string, fighter_id string, result string, date date")
+    got = {r.fight_id: r for r in H.prior_streaks(H.with_order_keys(df, key="fighter_id", chunk_rows=chunk_rows)).collect()}
+    assert len(got) == len(rows)
+    for fighter in "ab":
+        now, best = {"win": 0, "loss": 0}, {"win": 0, "loss": 0}
+        for fight, _, _, result, _ in sorted((r for r in rows if r[2] == fighter), key=lambda r: (r[4], r[0])):
+            r = got[fight]
+            assert (r.current_win_streak, r.current_lose_streak, r.longest_win_streak, r.longest_lose_streak) == (
+                now["win"], now["loss"], best["win"], best["loss"]), fight
+            now = {k: now[k] + 1 if k == result else 0 for k in now}
+            best = {k: max(best[k], now[k]) for k in best}
 
 
 def test_row_chunks_give_the_same_history_as_day_chunks(spark, odd, sf001, tmp_path):
@@ -88,7 +103,7 @@ def test_row_chunks_give_the_same_history_as_day_chunks(spark, odd, sf001, tmp_p
     cols = [f"rate_{n}" for n in B.RATE_NAMES]
 
     def history(app):
-        out = H.prior_streaks(H.prior_record(app), prior_count="total_fights")
+        out = H.prior_streaks(H.prior_record(app))
         return H.activity(H.prior_form(out, cols)).drop("_dk", "_chunk")
 
     for i, root in enumerate((odd, sf001)):

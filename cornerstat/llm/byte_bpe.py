@@ -27,7 +27,7 @@ from cornerstat.sources.tables import read_table
 #: How English-style byte-level vocabularies cut texts: contractions, letters, digits, signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens whose ids a Python worker remembers at a time.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 
 
 class PerfectHash:

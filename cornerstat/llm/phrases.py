@@ -35,7 +35,9 @@ TOP = 2_000
 FIRST_SPAN = 8
 #: A bitmap's rows of 32,768 bits each, and distinct words that a task counts before it hands them on.
 BITMAP_ROWS = 1_024
-HELD_WORDS = 300_000
+HELD_WORDS = 200_000
+#: Words in which a task looks for phrases at a time; its arrays are a few dozen times as many bytes.
+PART_WORDS = 500_000
 
 _TOKEN = re.compile(rb"[^\x20\x09.,;:!?\x0a-\x0d]+|[.,;:!?\x0a-\x0d]+")
 _ENDS = frozenset(b".,;:!?\n\x0b\x0c\r")
@@ -119,6 +121,14 @@ def number_texts(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return docs.mapInArrow(run, "words array<bigint>")
 
 
+def parts(texts: pa.ListArray) -> Iterator[np.ndarray]:
+    """The numbers of whole texts in a row, about ``PART_WORDS`` at a time."""
+    words, ends = texts.flatten().to_numpy(zero_copy_only=False), texts.offsets.to_numpy() - texts.offsets[0].as_py()
+    cuts = np.unique(np.append(np.searchsorted(ends, np.arange(0, ends[-1], PART_WORDS)), len(ends) - 1))
+    for a, z in zip(cuts, cuts[1:]):
+        yield words[ends[a]:ends[z]]
+
+
 def phrase_counts(texts: DataFrame, lengths: range, first: np.ndarray | None = None, prefix: np.ndarray | None = None,
                   whole: np.ndarray | None = None, suffix: np.ndarray | None = None) -> DataFrame:
     """Frequent phrases and their counts ``a``, of those that the bitmaps let through.
@@ -131,12 +141,11 @@ def phrase_counts(texts: DataFrame, lengths: range, first: np.ndarray | None = N
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, prefix, whole, suffix = shared.value
-        for b in batches:
-            w = b["words"].flatten().to_numpy(zero_copy_only=False)
+        for w in (part for b in batches for part in parts(b["words"])):
             at = np.flatnonzero(w if first is None else has(first, w.view(np.uint64)) & (w != 0))
             h = w[at].view(np.uint64)
             for n in range(2, lengths[-1] + 1):
-                # Every text ends in 0, so no phrase passes the end of the batch.
+                # Every text ends in 0, so no phrase passes the end of the part.
                 more = w[at + n - 1] != 0
                 at, shorter = at[more], h[more]
                 h = (shorter << np.uint64(13) | shorter >> np.uint64(51)) ^ w[at + n - 1].view(np.uint64)

@@ -36,6 +36,7 @@ def brute(docs, least, top):
 def test_collocations_match_plain_counts(spark, monkeypatch, top, span):
     monkeypatch.setattr(phrases, "MIN_COUNT", 4)
     monkeypatch.setattr(phrases, "FIRST_SPAN", span)
+    monkeypatch.setattr(phrases, "PART_WORDS", 100 * span)
     rng = random.Random(2)
     words = [f"w{i}" for i in range(80)] + ["É", "é", "THE"]
     fixed = ["new york city hall", "of the United states", "a a a a a a", "w1 w2 w3 w4 w5 w6 w7", "Ünit-x\ty"]

@@ -135,6 +135,9 @@ def canonical(kind: str, value: str) -> str:
     return re.sub("[ ()./-]", "", value) if kind in ("card", "phone", "ssn", "iban") else value
 
 
+#: Where addresses that stand in begin, by attempt, and how many first bytes there are: private ones, then reserved
+#: ones. A corpus with more addresses than these hold gets private IPv6 addresses for the rest, so every one finds its own.
+IP_STARTS = ((10, 1), (240, 15), (240, 15), (240, 15))
 #: Letters that may stand in for each other, and syllables that make up names, by script.
 ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзиклмнопрстуфхцчшэюя", "αβγδεζηθικλμνξοπρστυφχψω")
 SYLLABLES = {
@@ -175,7 +178,10 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         host = hmac.new(key, f"domain\0{domain}".encode(), hashlib.sha256).hexdigest()
         return f"{like(name)}@{'m' + host[:7]}.example.{('com', 'net', 'org')[int(host[8], 16) % 3]}"
     if kind == "ip":
-        return ".".join(["10", *(str(draw(256)) for _ in range(3))])
+        if attempt < len(IP_STARTS):
+            start, n = IP_STARTS[attempt]
+            return ".".join([str(start + draw(n)), *(str(draw(256)) for _ in range(3))])
+        return "fd" + ":".join([f"{draw(256):02x}", *(f"{draw(65_536):x}" for _ in range(7))])
     if kind == "accesskey":
         return value[:4] + like(value[4:])
     if kind == "iban" or kind == "phone" and value[0] == "+":

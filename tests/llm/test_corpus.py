@@ -143,6 +143,18 @@ def test_colliding_surrogates_move_on(spark, monkeypatch):
     assert sorted((r.value, r.attempt) for r in moved) == [("1.2.3.5", 1), ("1.2.3.6", 1)]
 
 
+def test_more_addresses_than_stand_ins_still_end(spark, monkeypatch):
+    # The address space is cut down to one address per attempt.
+    real = surrogates.surrogate
+    monkeypatch.setattr(surrogates, "IP_STARTS", ((10, 1), (240, 15)))
+    monkeypatch.setattr(surrogates, "surrogate", lambda key, kind, value, attempt=0:
+                        f"10.0.0.{attempt}" if attempt < 2 else real(key, kind, value, attempt))
+    entities = spark.createDataFrame([("ip", f"1.2.3.{i}") for i in range(20)], "kind string, value string")
+    moved = {r.value: r.attempt for r in surrogates.moved_entities(entities, b"key").collect()}
+    new = {surrogates.surrogate(b"key", "ip", f"1.2.3.{i}", moved.get(f"1.2.3.{i}", 0)) for i in range(20)}
+    assert len(new) == 20 and any(re.fullmatch(r"fd[0-9a-f]{2}(:[0-9a-f]{1,4}){7}", x) for x in new)
+
+
 def test_mix_fills_sources_to_their_caps(spark, monkeypatch):
     monkeypatch.setattr(mixing, "BIN_ROWS", 40)
     sizes = {"a": 5, "b": 60, "c": 300, None: 40}

@@ -94,8 +94,9 @@ def grouped(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shi
     linked = first.join(roots, first["fp"] == roots["node"])
     smallest = linked.groupBy("root").agg(F.min("first").alias("component_id"))
     named = stored(linked.join(smallest, "root").select("fp", "component_id", "root"), "linked")
-    own = first.join(named, "fp", "left").select("fp", F.coalesce("component_id", "first").alias("component_id"),
-                                                 F.coalesce("root", "fp").alias("root"))
+    # Stored, so that the join isn't bound to the grouping and can split a fingerprint of very many copies.
+    own = stored(first.join(named, "fp", "left").select(
+        "fp", F.coalesce("component_id", "first").alias("component_id"), F.coalesce("root", "fp").alias("root")), "groups")
     return marked.join(own, F.col("fingerprint") == F.col("fp")).drop("fp")
 
 

@@ -254,11 +254,13 @@ def test_page_text(spark):
     rows = [
         (1, "http://h/1", "<nav>Menu</nav><article><h1>A &amp; B</h1><p>one\n two<p class='ad'>buy<p>three</article>tail"),
         (2, "http://h/2", menu + "<p>own text one</p>"), (3, "http://h/3", menu + "<p>second text</p>"),
-        (4, None, None), (5, "http://h/5", "<article><p>cut off <b>in the"),
+        (4, None, None), (5, "http://h/5", "<article><p>cut off <b>in the"), (6, "http://h/6", menu + "<p>third</p>"),
+        (7, "http://two/7", f"<p>{PROSE}</p><p>seven"), (8, "http://two/8", f"<p>{PROSE}</p><p>eight"),
     ]
     got = {r.page_id: r.text for r in page_text.main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert got == {1: "A & B\n\none two\n\nthree", 2: "own text one", 3: "second text", 4: "", 5: "cut off in the"}
+    assert got == {1: "A & B\n\none two\n\nthree", 2: "own text one", 3: "second text", 4: "", 5: "cut off in the",
+                   6: "third", 7: f"{PROSE}\n\nseven", 8: f"{PROSE}\n\neight"}
 
 
 def test_only_runs_of_many_pages_are_boilerplate(spark):
@@ -280,11 +282,24 @@ def test_only_runs_of_many_pages_are_boilerplate(spark):
     ("<article>own<div class='related-posts'><article>teaser</article></div>more</article>", ["own", "more"]),
     ("<main><article>own</article><div class='related'><article>teaser</article></div></main>", ["own"]),
     ("<div>own</div><div class='ad'>buy</div><p class='share links'>x", ["own"]),
+    ("<article>own<div class='reader-comments'>x</div><ul id=userComments><li>y</ul></article>", ["own"]),
+    ("<div>own</div><section class='comment-thread'>x</section><div class='article-comments-list'>y</div>", ["own"]),
 ])
 def test_names_never_hide_the_article(page, text):
     assert page_text.blocks(page)[0] == text
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<body><form id=f><nav>x</nav><article><p>own</article><form>mail</form></form>", ["own"]),
+    ("<form><nav>x</nav><div>own</div><footer>y</footer></form>", ["own"]),
+    ("<form><label>mail</label></form><nav>x</nav><div>own</div>", ["own"]),
+    ("<html><head><title>x</title><meta charset='utf-8'><body><article>own</article>", ["own"]),
+    ("<p>before<svg class='a/b' /></p><p>own</p><svg><text>x</text></svg>", ["before", "own"]),
+])
+def test_common_markup_around_the_article_keeps_it(page, text):
+    assert page_text.blocks(page)[0] == text
+
+
 def test_classifier_separates_held_out_texts(spark):
     rng = np.random.default_rng(1)
     rows = [(i, " ".join(rng.choice(WORDS[:10] if i % 2 else WORDS[6:], 20)), i % 2) for i in range(400)]

@@ -9,25 +9,30 @@ sequential pass. Here each column is cut into value blocks at approximate
 quantiles, every cut value forming a block of its own:
 
 - pairs of rows in different blocks of both columns are settled by the
-  block order alone, and are counted from the (small) grid of block counts;
+  block order alone, and are counted from grids of block counts. Block numbers
+  are read as digits to the base ``radix``: the highest digits in which two
+  rows differ say which grid counts them, so no grid outgrows ``radix`` squared,
+  however many blocks there are;
 - pairs in one block of the first column, and pairs in one block of the
   second column but different blocks of the first, are counted inside the
   block, one block per task, by sorting and counting inversions.
 
 A block of one value holds no pair that needs counting (all its pairs are
 ties), so a value that fills a third of a column is never handed to one
-task; every other block holds about n / blocks rows. What reaches the driver
-is the row count and blocks x columns cut values.
+task; every other block holds about ``rows_per_block`` rows, at any table size.
+What reaches the driver is the row count and, per column, one cut value for
+every ``rows_per_block`` rows.
 """
 
 from __future__ import annotations
 
+import json
 import math
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cornerstat.operators.correlate import MATRIX_SCHEMA
@@ -107,7 +112,8 @@ def _with_blocks(df: DataFrame, columns: list[str], cuts: list[list[float]]) ->
     blocks = []
     for i, (c, cut) in enumerate(zip(columns, cuts)):
         k = F.col(buckets[i]).cast("int")
-        at_cut = (k >= 1) & (F.element_at(F.array(*[F.lit(v) for v in cut]), F.greatest(k, F.lit(1))) == F.col(c))
+        values = F.from_json(F.lit(json.dumps(cut)), "array<double>")  # one constant, however many cuts
+        at_cut = (k >= 1) & (F.element_at(values, F.greatest(k, F.lit(1))) == F.col(c))
         blocks.append((2 * k - at_cut.cast("int")).alias(f"_block_{i}"))
     return bucketed.select(*[F.col(c) for c in columns], *blocks)
 
@@ -129,8 +135,17 @@ def _inside_blocks(columns: int):
     return count
 
 
-def _across_blocks(size: int):
+def _digits(blocks: int, radix: int) -> int:
+    """How many digits to the base ``radix`` the numbers below ``blocks`` have."""
+    digits = 1
+    while radix ** digits < blocks:
+        digits += 1
+    return digits
+
+
+def _across_blocks():
     def count(pdf: pd.DataFrame) -> pd.DataFrame:
+        size = int(max(pdf["a"].max(), pdf["b"].max())) + 1
         grid = np.zeros((size, size), dtype=np.int64)
         np.add.at(grid, (pdf["a"].to_numpy(), pdf["b"].to_numpy()), pdf["n"].to_numpy().astype(np.int64))
         upto = grid.cumsum(0).cumsum(1)
@@ -144,15 +159,13 @@ def _across_blocks(size: int):
     return count
 
 
-def kendall_pairs(df: DataFrame, columns: list[str], rows_per_block: int = 50_000,
-                  max_blocks: int = 512) -> DataFrame:
+def kendall_pairs(df: DataFrame, columns: list[str], rows_per_block: int = 50_000, radix: int = 1024) -> DataFrame:
     """Kendall's tau-b of every ordered pair of ``columns`` over the rows of
     ``df`` with all of them present; the diagonal is 1 and a constant column
     gives null. Returns (col_a, col_b, r).
 
-    ``rows_per_block`` sets how many rows one task compares at a time, up to
-    ``max_blocks`` blocks per column (the block grid is ``max_blocks``
-    squared per pair).
+    ``rows_per_block`` sets how many rows one task compares at a time, and
+    ``radix`` squared how many counts it holds.
     """
     spark = df.sparkSession
     k = len(columns)
@@ -165,7 +178,7 @@ def kendall_pairs(df: DataFrame, columns: list[str], rows_per_block: int = 50_00
         cells = [(a, b, None) for a in columns for b in columns]
         return spark.createDataFrame(cells, MATRIX_SCHEMA)
 
-    blocks = min(max(math.ceil(n / rows_per_block), 16), max_blocks)
+    blocks = max(math.ceil(n / rows_per_block), 16)
     cuts = _cut_values(vals, columns, blocks)
     blocked = _with_blocks(vals, columns, cuts)
     block_cols = [F.col(f"_block_{i}") for i in range(k)]
@@ -178,13 +191,23 @@ def kendall_pairs(df: DataFrame, columns: list[str], rows_per_block: int = 50_00
                  .select(F.col("e.c").alias("c"), F.col("e.blk").alias("blk"), "vals", "blks")
                  .groupBy("c", "blk").applyInPandas(_inside_blocks(k), COUNTS_SCHEMA))
 
-    size = 2 * max(len(c) for c in cuts) + 2
-    across = (blocked
-              .select(F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
-                                                   block_cols[i].alias("a"), block_cols[j].alias("b"))
-                                          for i in range(k) for j in range(i + 1, k)])).alias("e"))
-              .groupBy("e.i", "e.j", "e.a", "e.b").agg(F.count(F.lit(1)).alias("n"))
-              .groupBy("i", "j").applyInPandas(_across_blocks(size), COUNTS_SCHEMA))
+    cells = (blocked
+             .select(F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),
+                                                  block_cols[i].alias("a"), block_cols[j].alias("b"))
+                                         for i in range(k) for j in range(i + 1, k)])).alias("e"))
+             .groupBy("e.i", "e.j", "e.a", "e.b").agg(F.count(F.lit(1)).alias("n")))
+    places = [radix ** p for p in range(_digits(2 * max(len(c) for c in cuts) + 1, radix))]
+
+    def digit(block: str, place: int) -> list[Column]:
+        return [F.expr(f"{block} div {place * radix}").alias(f"{block}_above"),
+                F.expr(f"{block} div {place} % {radix}").cast("int").alias(block)]
+
+    grids = F.array(*[F.struct(F.lit(p).alias("a_place"), F.lit(q).alias("b_place"), *digit("a", p), *digit("b", q))
+                      for p in places for q in places])
+    grid_key = ["i", "j", "a_place", "b_place", "a_above", "b_above"]
+    across = (cells.select("i", "j", "n", F.explode(grids).alias("g")).select("i", "j", "n", "g.*")
+              .groupBy(*grid_key, "a", "b").agg(F.sum("n").alias("n"))
+              .groupBy(*grid_key).applyInPandas(_across_blocks(), COUNTS_SCHEMA))
 
     pairs = in_blocks.unionByName(across).groupBy("i", "j").agg(F.sum("conc").alias("conc"),
                                                                  F.sum("disc").alias("disc"))

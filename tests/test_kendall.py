@@ -2,6 +2,7 @@ import itertools
 import math
 
 import numpy as np
+import pytest
 from hypothesis import given, strategies as st
 
 from cornerstat.operators.kendall import kendall_pairs, ordered_pair_counts, strict_inversions
@@ -52,13 +53,14 @@ def skewed_rows(n=300, seed=7):
     return {"a": a, "b": b, "c": c, "d": d, "e": e}
 
 
-def test_kendall_matches_brute_force_with_a_hot_value(spark):
+@pytest.mark.parametrize("rows_per_block, radix", [(10, 1024), (3, 8)])
+def test_kendall_matches_brute_force_with_a_hot_value(spark, rows_per_block, radix):
     data = skewed_rows()
     cols = list(data)
     rows = [tuple(float(data[c][i]) for c in cols) for i in range(len(data["a"]))]
     rows.append((None, 1.0, 1.0, 4.0, 0.0))
     df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in cols))
-    got = {(r.col_a, r.col_b): r.r for r in kendall_pairs(df, cols, rows_per_block=10, max_blocks=40).collect()}
+    got = {(r.col_a, r.col_b): r.r for r in kendall_pairs(df, cols, rows_per_block, radix).collect()}
     assert len(got) == len(cols) ** 2
     for a, b in itertools.product(cols, cols):
         want = (None if len(set(data[a])) < 2 else 1.0) if a == b else brute_tau(data[a], data[b])

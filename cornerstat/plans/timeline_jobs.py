@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cornerstat.functions.exprs import strip_ws
@@ -14,20 +14,17 @@ from cornerstat.plans.bout_jobs import APPEARANCES_SQL, BOUTS_SQL, appearances,
 def chronological(spark: SparkSession, root: str) -> DataFrame:
     """Every bout with its position by date and fight id, counted from both ends.
 
-    Bouts are numbered within their day; days add up through a table with a row
-    per day, which the calendar bounds.
+    Bouts are dealt out in ranges of that order and counted within them; the
+    totals of earlier ranges add up. So neither a busy day nor the bouts without a date share one task.
     """
-    bouts = load_bouts(spark, root)
     day = F.coalesce(F.datediff("date", F.lit("1970-01-01")), F.lit(2 ** 31 - 1))
-    rows = bouts.select("fight_id", "date", "event_name", strip_ws("r_name").alias("r_name"),
-                        strip_ws("b_name").alias("b_name"), "method", "winner_id", day.alias("_day"))
-    days = rows.groupBy("_day").agg(F.count(F.lit(1)).alias("_n"))
-    upto = F.sum("_n").over(Window.orderBy("_day"))
-    days = days.select("_day", (upto - F.col("_n")).alias("_before"), F.sum("_n").over(Window.partitionBy()).alias("_all"))
-    within = F.row_number().over(Window.partitionBy("_day").orderBy("fight_id"))
-    placed = rows.withColumn("_in", within).join(days, "_day").withColumn("position", F.col("_before") + F.col("_in"))
-    return placed.select("position", (F.col("_all") + 1 - F.col("position")).alias("position_from_end"), "fight_id",
-                         "date", "event_name", "r_name", "b_name", "method", "winner_id")
+    rows = H.in_ranges(load_bouts(spark, root).select(
+        "fight_id", "date", "event_name", strip_ws("r_name").alias("r_name"), strip_ws("b_name").alias("b_name"),
+        "method", "winner_id", day.alias("_day")), ["_day", "fight_id"])
+    placed = H.prior_aggregates(rows, [], ["_day", "fight_id"], [H.Agg("position", "sum", F.lit(1).cast("long"))],
+                                include_current=True)
+    return placed.select("position", (F.lit(rows.count() + 1) - F.col("position")).alias("position_from_end"),
+                         "fight_id", "date", "event_name", "r_name", "b_name", "method", "winner_id")
 
 
 def drop_debuts(spark: SparkSession, root: str) -> DataFrame:

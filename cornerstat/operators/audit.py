@@ -7,9 +7,10 @@ carries one small row per task (or per distinct value), never the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from cornerstat.functions.exprs import blank_to_null, strip_ws
 from cornerstat.operators.bouts import CORNERS, STAT_CATEGORIES
 
 
@@ -57,6 +58,26 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
             .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
 
 
+def typed_dates(df: DataFrame, dates: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    """``df`` with the text columns in ``dates`` parsed by the given expressions, and counts of what couldn't be read.
+
+    The counts are taken while ``df`` is written or collected, without another
+    pass: ``rows`` and, per column, ``<column>_missing`` (null, blank or '--')
+    and ``<column>_unreadable`` (a text that isn't a date).
+
+    Give ``df`` a session of its own (``spark.newSession()``): once a session
+    has observed a table, Spark fails to send tree models fitted in it to executors.
+    """
+    counts = [F.count(F.lit(1)).alias("rows")]
+    for name, parsed in dates.items():
+        text = blank_to_null(strip_ws(name))
+        missing = F.coalesce(text == "--", F.lit(True))
+        counts += [F.count_if(missing).alias(f"{name}_missing"),
+                   F.count_if(~missing & parsed.isNull()).alias(f"{name}_unreadable")]
+    seen = Observation()
+    return df.observe(seen, *counts).withColumns(dates), seen
+
+
 # Names of the row checks, as reported in ``reasons``.
 CHECK_NAMES = ("same_fighter", "time_range", "round_range", "landed_above_attempted")
 

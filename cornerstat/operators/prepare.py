@@ -11,10 +11,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass, field
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cornerstat.operators.history import Agg, in_ranges, prior_aggregates
+from cornerstat.session import stored
+
 TRAIN, TEST = "train", "test"
 # A split key's leading hex digits pick one of 16**4 bins for exact selection.
 BIN_HEX_DIGITS = 4
@@ -302,8 +306,8 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float], accur
 
 # --- encoding ----------------------------------------------------------------
 
-# Vocabularies larger than this are refused: one indicator column per level
-# would not be a sensible feature set, and the levels travel to the driver.
+# Larger vocabularies get no column per level, since their levels would travel
+# to the driver; ``one_hot_vectors`` encodes them.
 MAX_LEVELS = 10_000
 
 
@@ -312,7 +316,7 @@ def fit_vocabulary(df: DataFrame, column: str, split_col: str = "split") -> list
     levels = (_train(df, split_col).select(column).where(F.col(column).isNotNull()).distinct()
               .limit(MAX_LEVELS + 1).collect())
     if len(levels) > MAX_LEVELS:
-        raise ValueError(f"{column} has more than {MAX_LEVELS} levels")
+        raise ValueError(f"{column} has more than {MAX_LEVELS} levels; encode it with one_hot_vectors")
     return sorted(r[0] for r in levels)
 
 
@@ -332,6 +336,27 @@ def one_hot_wide(df: DataFrame, column: str, levels: list, drop_first: bool = Fa
     }).drop(column)
 
 
+def level_table(df: DataFrame, column: str, split_col: str = "split") -> DataFrame:
+    """Stored table of the distinct non-null train values: ``_level`` and its place ``_index`` in sorted order.
+
+    Values are dealt out in ranges and numbered there, so any number of them will do.
+    """
+    levels = _train(df, split_col).select(F.col(column).alias("_level")).where("_level IS NOT NULL").distinct()
+    numbered = prior_aggregates(in_ranges(levels, ["_level"]), [], ["_level"], [Agg("_index", "sum", F.lit(1).cast("long"))])
+    return stored(numbered.select("_level", F.col("_index").cast("double")), "levels")
+
+
+def one_hot_vectors(df: DataFrame, column: str, levels: DataFrame) -> DataFrame:
+    """``df`` with the sparse vector ``<column>_levels``: 1 at the place of the row's value in ``levels``.
+
+    Values that ``levels`` (of ``level_table``) lacks, and nulls, give all zeros.
+    """
+    unseen = float(levels.count())
+    encoder = OneHotEncoder(inputCol="_index", outputCol=f"{column}_levels", handleInvalid="keep").fit(levels)
+    placed = df.join(levels, F.col(column) == F.col("_level"), "left").fillna(unseen, ["_index"])
+    return encoder.transform(placed).drop("_level", "_index")
+
+
 # --- noise -------------------------------------------------------------------
 
 def uniform_from_key(key_col: str, seed: int) -> Column:

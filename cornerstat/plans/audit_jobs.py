@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cornerstat.functions.exprs import parse_birth_date, parse_event_date
 from cornerstat.operators import audit as A
-from cornerstat.operators.bouts import CORNERS, STAT_CATEGORIES
+from cornerstat.operators.bouts import CORNERS, STAT_CATEGORIES, distinct_by
 from cornerstat.operators.profiles import normalize_profiles
 from cornerstat.session import fresh_dir
 from cornerstat.sources.tables import read_table, write_table
@@ -57,6 +58,23 @@ def quarantine_bout_details(spark: SparkSession, root: str, out_path: str | None
     return spark.read.schema(bad.schema).parquet(f"{out_path}/quarantined").select("fight_id", "reasons")
 
 
+def date_quality(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Stores bout results and fighter profiles with typed dates; how many dates were missing or unreadable.
+
+    The tables go below ``out_path``, or below a new folder of the shared one.
+    """
+    out_path = out_path or fresh_dir(spark, "typed-dates")
+    own, report = spark.newSession(), []
+    for table, key, column, parsed in (("bout_results", "fight_id", "date", parse_event_date("date")),
+                                       ("fighter_profiles", "id", "dob", parse_birth_date("dob"))):
+        typed, seen = A.typed_dates(distinct_by(read_table(own, root, table), key), {column: parsed})
+        write_table(typed, f"{out_path}/{table}", overwrite=False)
+        counts = seen.get
+        report.append((table, column, counts["rows"], counts[f"{column}_missing"], counts[f"{column}_unreadable"]))
+    return spark.createDataFrame(
+        report, "table_name string, column string, rows long, missing long, unreadable long")
+
+
 def write_quarantine(spark: SparkSession, root: str, clean_path: str, quarantine_path: str) -> dict:
     """Write passing rows as the clean bout_details and failing rows with reasons.
 
@@ -92,6 +110,19 @@ SELECT 'bout_results', COUNT(*), COUNT(*) - (SELECT COUNT(*) FROM (SELECT DISTIN
 FROM bout_results
 """
 
+DATE_QUALITY_SQL = """
+WITH dates AS (
+  SELECT 'bout_results' AS table_name, 'date' AS "column", trim(date) AS text,
+         coalesce(try_strptime(date, '%B %d, %Y'), try_strptime(date, '%b %d, %Y')) AS parsed
+  FROM (SELECT DISTINCT * FROM bout_results)
+  UNION ALL
+  SELECT 'fighter_profiles', 'dob', trim(dob), try_strptime(dob, '%b %d, %Y')
+  FROM (SELECT DISTINCT * FROM fighter_profiles))
+SELECT table_name, "column", count(*) AS rows, count_if(coalesce(text IN ('', '--'), TRUE)) AS missing,
+       count_if(text NOT IN ('', '--') AND parsed IS NULL) AS unreadable
+FROM dates GROUP BY ALL
+"""
+
 VALUE_COUNTS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM bout_details)
 SELECT 'method' AS "column", method AS value, COUNT(*) AS n FROM d GROUP BY method

@@ -153,6 +153,19 @@ def one_hot_encode(spark: SparkSession, root: str) -> DataFrame:
     return P.one_hot_long(df, "division", levels, ["fight_id", "split"])
 
 
+def encode_fighters(spark: SparkSession, root: str) -> DataFrame:
+    """Both fighters of every decided bout as sparse indicator vectors over all fighters of the train bouts.
+
+    With one place per fighter, a linear model on the vectors' difference rates every fighter.
+    """
+    bouts = B.filter_outcomes(load_bouts(spark, root)).select("fight_id", "label", "r_id", "b_id")
+    df = stored(P.stratified_split(bouts, test_size=TEST_SIZE, seed=SEED), "split-bouts")
+    fighters = P.level_table(df.select("split", F.explode(F.array("r_id", "b_id")).alias("id")), "id")
+    for corner in ("r_id", "b_id"):
+        df = P.one_hot_vectors(df, corner, fighters)
+    return df.select("fight_id", "split", "label", "r_id_levels", "b_id_levels")
+
+
 def add_noise_feature(spark: SparkSession, root: str) -> DataFrame:
     """A seeded uniform [0, 1) column for every bout, the importance baseline."""
     return P.add_noise_feature(split_dataset(spark, root), seed=SEED).select("fight_id", "split", "Random_Noise")

@@ -48,6 +48,30 @@ def test_quota_total_and_proportions(counts, size):
         assert abs(quota[k] - size * v) <= 1 + 1e-9
 
 
+def test_wide_vocabularies_are_encoded_as_sparse_vectors(spark):
+    n = 100_000
+    rows = spark.range(n + 10).select(F.when(F.col("id") < n, "train").otherwise("test").alias("split"),
+                                      F.when(F.col("id") != 7, F.format_string("%06d", "id")).alias("name"))
+    encoded = P.one_hot_vectors(rows, "name", P.level_table(rows, "name"))
+    some = {r.name: r.name_levels for r in encoded.where("name IS NULL OR name % 33333 = 0 OR split = 'test'").collect()}
+    assert {v.size for v in some.values()} == {n - 1}
+    found = {name: list(v.indices) for name, v in some.items()}
+    assert found == {"000000": [0], "033333": [33332], "066666": [66665], "099999": [99998], None: [],
+                     **{f"{n + i}": [] for i in range(10)}}
+
+
+def test_fighters_share_one_encoding(spark, sf0001):
+    places = {}
+    rows = J.encode_fighters(spark, sf0001).join(
+        spark.read.parquet(f"{sf0001}/bout_details.parquet").select("fight_id", "r_id", "b_id").distinct(), "fight_id").collect()
+    for r in rows:
+        for fighter, vector in ((r.r_id, r.r_id_levels), (r.b_id, r.b_id_levels)):
+            assert r.split == "test" or len(vector.indices) == 1
+            assert places.setdefault(fighter, list(vector.indices)) == list(vector.indices)
+    known = [p[0] for p in places.values() if p]
+    assert sorted(known) == list(range(len(known)))
+
+
 def test_split_is_exact_and_independent_of_partitioning(spark):
     rows = [(f"{i:016x}", i % 3) for i in range(5003)]
     df = spark.createDataFrame(rows, "fight_id string, label int")

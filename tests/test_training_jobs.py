@@ -52,6 +52,32 @@ def test_recent_means_need_no_more_plan_for_more_columns(spark):
     assert sizes[1] == sizes[40]
 
 
+def test_recent_means_store_only_the_columns_to_keep(spark, monkeypatch):
+    from cornerstat.operators import recent
+
+    seen = []
+    monkeypatch.setattr(recent, "stored", lambda df, name: seen.append(df) or df)
+    rows = spark.sql("SELECT 'a' AS fighter_id, 'x' AS fight_id, 'red' AS corner, 0 AS _dk, 0L AS _chunk, 1D AS v, 'long text' AS note")
+    out = recent_means(rows, ["v"], keep=["fight_id"])
+    assert out.columns == ["fight_id", "v_last3", "v_last5"]
+    assert seen[0].schema["row"].dataType.names == ["fight_id"]
+
+
+def test_rows_are_not_shuffled_to_find_their_chunk(spark):
+    days = spark.range(40).selectExpr("if(id % 4 = 0, null, 'a') AS fighter_id", "date_add(DATE'2020-01-01', int(id div 5)) AS date", "id")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = H.with_order_keys(days, key="fighter_id", chunk_rows=6)
+        assert "SortMergeJoin" not in out._jdf.queryExecution().executedPlan().toString()
+        got = {r.id: r["_chunk"] for r in out.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    rows = [(i, i // 5) for i in range(40) if i % 4]
+    want = {i: sum(d < day for _, d in rows) // 6 for i, day in rows}
+    assert got == want | {i: 0 for i in range(0, 40, 4)} and max(want.values()) > 3
+
+
 def test_training_table_carries_prior_records(spark, sf001):
     table = T.assembled_table(spark, sf001)
     assert table.filter((F.col("r_total_fights") == 0) | (F.col("b_total_fights") == 0)).count() == 0

@@ -78,6 +78,20 @@ def test_rows_are_not_shuffled_to_find_their_chunk(spark):
     assert got == want | {i: 0 for i in range(0, 40, 4)} and max(want.values()) > 3
 
 
+def test_training_history_takes_one_pass_over_the_appearances(spark, odd, monkeypatch):
+    made = []
+    monkeypatch.setattr(T, "appearances_of", lambda *a, **k: made.append(a) or bout_jobs.appearances_of(*a, **k))
+    table = {r.fight_id: r for r in T.assembled_table(spark, odd).collect()}
+    assert len(made) == 1 and table
+    shown = ["wins_by_ko", "rate_slpm_career", "td_landed_last3"]
+    form = bout_jobs.prior_method_record(spark, odd).join(bout_jobs.career_form(spark, odd), ["fight_id", "corner"]).join(
+        bout_jobs.recent_form(spark, odd), ["fight_id", "corner"])
+    for r in form.select("fight_id", "corner", *shown).collect():
+        if r.fight_id in table:
+            for c in shown:
+                assert abs(table[r.fight_id][f"{r.corner[0]}_{c}"] - r[c]) < 1e-9, c
+
+
 def test_training_table_carries_prior_records(spark, sf001):
     table = T.assembled_table(spark, sf001)
     assert table.filter((F.col("r_total_fights") == 0) | (F.col("b_total_fights") == 0)).count() == 0

@@ -92,6 +92,14 @@ def test_training_history_takes_one_pass_over_the_appearances(spark, odd, monkey
                 assert abs(table[r.fight_id][f"{r.corner[0]}_{c}"] - r[c]) < 1e-9, c
 
 
+def test_differences_are_not_stored_before_pruning(spark, odd, monkeypatch):
+    kept, store = {}, T.store
+    monkeypatch.setattr(T, "store", lambda spark, df, name, path=None: kept.update({name: df.columns}) or store(spark, df, name, path))
+    out = T.prune_missing(spark, odd)
+    assert "wins_dif" in out.columns and out.where("wins_dif <> b_wins - r_wins").isEmpty()
+    assert not [c for columns in kept.values() for c in columns if c.endswith("_dif")]
+
+
 def test_training_table_carries_prior_records(spark, sf001):
     table = T.assembled_table(spark, sf001)
     assert table.filter((F.col("r_total_fights") == 0) | (F.col("b_total_fights") == 0)).count() == 0

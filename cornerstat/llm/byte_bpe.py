@@ -28,6 +28,8 @@ from cornerstat.sources.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pre-tokens whose ids a Python worker remembers at a time.
 REMEMBERED = 400_000
+#: Texts that a Python worker holds with their ids at a time.
+TEXTS_AT_ONCE = 500
 
 
 class PerfectHash:
@@ -118,7 +120,7 @@ class ByteBpe:
         return np.fromiter(chain.from_iterable(map(self.known.__getitem__, self.split(text or ""))), np.int32)
 
     def decode(self, ids: np.ndarray | None) -> bytes:
-        return b"" if ids is None else b"".join(map(self.tokens.__getitem__, ids.tolist()))
+        return joined_tokens(self.tokens, ids)
 
 
 class _Memory(dict):
@@ -133,6 +135,11 @@ class _Memory(dict):
         return ids
 
 
+def joined_tokens(tokens: list[bytes], ids: np.ndarray | None) -> bytes:
+    """The bytes that ``ids`` stand for, with each id's own in ``tokens``."""
+    return b"" if ids is None else b"".join(map(tokens.__getitem__, ids.tolist()))
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """A vocabulary file: one token per line in base 64, a space, and its rank."""
     with open(path, "rb") as lines:
@@ -153,19 +160,20 @@ def encode_texts(docs: DataFrame, tokenizer: ByteBpe, text_col: str = "text") ->
         for (texts,) in batches:
             yield [[encode(t.as_py()) for t in texts]]
 
-    return annotate(docs, [F.col(text_col)], run, StructType([StructField("ids", ArrayType(IntegerType()))]))
+    return annotate(docs, [F.col(text_col)], run, StructType([StructField("ids", ArrayType(IntegerType()))]), TEXTS_AT_ONCE)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: ByteBpe, ids_col: str = "ids") -> DataFrame:
     """``encoded`` as the struct ``row``, with the bytes ``data`` that its ids stand for; no bytes for null."""
-    shared = encoded.sparkSession.sparkContext.broadcast(tokenizer)
+    # Decoding only needs the tokens, so its workers don't hold the tables for merging.
+    shared = encoded.sparkSession.sparkContext.broadcast(tokenizer.tokens)
 
     def run(batches):
-        decode = shared.value.decode
+        tokens = shared.value
         for (ids,) in batches:
-            yield [[decode(i) for i in ids.to_numpy(zero_copy_only=False)]]
+            yield [[joined_tokens(tokens, i) for i in ids.to_numpy(zero_copy_only=False)]]
 
-    return annotate(encoded, [F.col(ids_col)], run, StructType([StructField("data", BinaryType())]))
+    return annotate(encoded, [F.col(ids_col)], run, StructType([StructField("data", BinaryType())]), TEXTS_AT_ONCE)
 
 
 def token_digests(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:

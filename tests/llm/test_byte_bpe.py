@@ -6,8 +6,10 @@ import random
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from cornerstat.llm import byte_bpe
+from cornerstat.llm import batches, byte_bpe
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +52,16 @@ def test_digests_of_a_table(spark, ranks, tmp_path):
     want = [(i, len(ids), sha(" ".join(map(str, ids)).encode()), sha((t or "").encode()))
             for i, t in rows for ids in [other.encode_ordinary(t or "")]]
     assert sorted(map(tuple, byte_bpe.token_digests(spark, str(tmp_path)).collect())) == want
+
+
+def test_workers_hold_few_texts_at_a_time(spark, monkeypatch):
+    held = []
+    monkeypatch.setattr(byte_bpe, "annotate", lambda *a: held.append(a[4]) or batches.annotate(*a))
+    tokenizer = byte_bpe.ByteBpe({bytes([b]): b for b in range(256)})
+    df = spark.range(0, 2100, 1, 1).selectExpr("id", "string(id) AS text")
+    encoded = byte_bpe.encode_texts(df, tokenizer).select("row.id", "ids")
+    decoded = byte_bpe.decode_ids(encoded, tokenizer).collect()
+    assert {int(r.data): r.row.id for r in decoded} == {i: i for i in range(2100)}
+    sizes = batches.annotate(df, [F.col("id")], lambda parts: ([[len(p)] * len(p)] for p, in parts), StructType(
+        [StructField("n", IntegerType())]), held[0]).agg(F.max("n")).first()[0]
+    assert held[0] == held[1] == sizes == 500

@@ -232,3 +232,25 @@ def kendall_pairs(df: DataFrame, columns: list[str], rows_per_block: int = 50_00
     return both.select(F.element_at(names, F.col("i") + 1).alias("col_a"),
                        F.element_at(names, F.col("j") + 1).alias("col_b"),
                        F.col("r").cast("double").alias("r"))
+
+
+def flag_kendall_pairs(df: DataFrame, columns: list[str], flags: list[str], spearman: DataFrame) -> DataFrame:
+    """Kendall's tau-b of the ordered pairs with at least one of ``flags``, from Spearman's coefficients of all pairs.
+
+    A flag holds nothing but 0 and 1. Its concordant less discordant pairs with another column follow from the
+    sum of that column's ranks where the flag is 1, so tau-b is Spearman's coefficient times a factor of the
+    column's ties alone: sqrt(2 (n^3 - n - sum(t^3 - t)) / (3 n (n^2 - sum(t^2)))). For two flags it is 1.
+    """
+    t = F.col("t").cast("double")
+    ties = (df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("v"))
+                                          for c in columns])).alias("e"))
+            .groupBy("e.c", "e.v").agg(F.count(F.lit(1)).alias("t"))
+            .groupBy("c").agg(F.sum(t).alias("n"), F.sum(t * t).alias("t2"), F.sum(t * t * t - t).alias("t3")))
+    n = F.col("n")
+    factors = {r.c: r.f for r in ties.select("c", F.sqrt(F.try_divide(
+        2 * (n * n * n - n - F.col("t3")), 3 * n * (n * n - F.col("t2")))).alias("f")).collect()}
+    factor = F.lit(1.0)
+    for c in columns:
+        factor = F.when((F.col("col_a") == c) | (F.col("col_b") == c), F.lit(factors.get(c))).otherwise(factor)
+    return spearman.where(F.col("col_a").isin(flags) | F.col("col_b").isin(flags)).select(
+        "col_a", "col_b", (F.col("r") * factor).alias("r"))

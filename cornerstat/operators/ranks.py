@@ -25,13 +25,22 @@ def mean_ranks(values: DataFrame) -> DataFrame:
         "c", "v", (F.col("before") + (F.col("n") + 1) / 2).alias("rank"))
 
 
-def spearman_pairs(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Spearman's coefficient of every ordered pair of ``columns`` as ``col_a``, ``col_b`` and ``r``; null for constant ones."""
-    rows = stored(df.select(F.monotonically_increasing_id().alias("row"), F.array(*[
-        F.col(c).cast("double") for c in columns]).alias("values")), "ranked-rows")
-    values = rows.select("row", F.posexplode("values").alias("c", "v"))
+def spearman_pairs(df: DataFrame, columns: list[str], flags: list[str] | None = None) -> DataFrame:
+    """Spearman's coefficient of every ordered pair of ``columns`` and ``flags`` as ``col_a``, ``col_b`` and ``r``;
+    null for constant ones.
+
+    ``flags`` hold nothing but 0 and 1. Their ranks rise evenly with their values, which gives the same
+    coefficients, so they are never ranked.
+    """
+    flags = flags or []
+    rows = stored(df.select(F.monotonically_increasing_id().alias("row"), *[
+        F.array(*[F.col(c).cast("double") for c in group]).cast("array<double>").alias(name)
+        for name, group in (("values", columns), ("flags", flags))]), "ranked-rows")
+    values = rows.select("row", "flags", F.posexplode("values").alias("c", "v")).withColumn(
+        "flags", F.when(F.col("c") == 0, F.col("flags")))  # once per row
     ranks = stored(mean_ranks(values), "ranks")
-    own = values.join(ranks, ["c", "v"]).groupBy("row").agg(F.sort_array(F.collect_list(F.struct("c", "rank"))).alias("own"))
-    vectors = own.select(array_to_vector(F.transform("own", lambda x: x["rank"])).alias("ranks"))
+    own = values.join(ranks, ["c", "v"]).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("c", "rank"))).alias("own"), F.first("flags", ignorenulls=True).alias("flags"))
+    vectors = own.select(array_to_vector(F.concat(F.transform("own", lambda x: x["rank"]), "flags")).alias("ranks"))
     matrix = Correlation.corr(vectors, "ranks", "pearson").first()[0].toArray().tolist()
-    return pairs_from_matrix(df.sparkSession, columns, blank_constant(df, columns, matrix))
+    return pairs_from_matrix(df.sparkSession, columns + flags, blank_constant(df, columns + flags, matrix))

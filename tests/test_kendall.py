@@ -5,7 +5,8 @@ import numpy as np
 import pytest
 from hypothesis import given, strategies as st
 
-from cornerstat.operators.kendall import kendall_pairs, ordered_pair_counts, strict_inversions
+from cornerstat.operators.kendall import flag_kendall_pairs, kendall_pairs, ordered_pair_counts, strict_inversions
+from cornerstat.operators.ranks import spearman_pairs
 
 
 def brute_inversions(v):
@@ -68,3 +69,18 @@ def test_kendall_matches_brute_force_with_a_hot_value(spark, rows_per_block, rad
             assert got[(a, b)] is None, (a, b)
         else:
             assert abs(got[(a, b)] - want) < 1e-12, (a, b, got[(a, b)], want)
+
+
+def test_flag_pairs_follow_from_ranks(spark):
+    rng = np.random.default_rng(5)
+    a, f = rng.integers(0, 7, 60), rng.integers(0, 2, 60)
+    cols = {"a": a, "b": rng.random(60), "same": np.ones(60), "f": f, "g": (a > 3).astype(int), "none": np.zeros(60)}
+    df = spark.createDataFrame([[float(cols[c][i]) for c in cols] for i in range(60)], list(cols)).cache()
+    numbers, flags = ["a", "b", "same"], ["f", "g", "none"]
+    spearman = spearman_pairs(df, numbers, flags)
+    want = {(r.col_a, r.col_b): r.r for r in spearman_pairs(df, list(cols)).collect()}
+    assert {(r.col_a, r.col_b): r.r for r in spearman.collect()} == pytest.approx(want, abs=1e-12, nan_ok=True)
+    want = {(r.col_a, r.col_b): r.r for r in kendall_pairs(df, list(cols)).collect()}
+    got = {(r.col_a, r.col_b): r.r for r in flag_kendall_pairs(df, numbers, flags, spearman).collect()}
+    assert len(got) == 36 - 9
+    assert got == pytest.approx({pair: want[pair] for pair in got}, abs=1e-12)

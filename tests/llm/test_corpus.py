@@ -272,6 +272,19 @@ def test_only_runs_of_many_pages_are_boilerplate(spark):
     assert got == {i: f"{phrase} bird{i} sang song{i}\n\n{PROSE if i < 2 else f'own{i}'}" for i in range(12)}
 
 
+@pytest.mark.parametrize("shard_tokens", [1_000_000, 60])
+def test_short_runs_in_a_row_are_no_long_run(spark, monkeypatch, shard_tokens):
+    monkeypatch.setattr(page_text, "SHARD_TOKENS", shard_tokens)
+    phrases = [" ".join(f"{w}{k}" for w in "abcdef") for k in range(4)]
+    menu = "Home About Contact Us Now Here More " * 3
+    # Every phrase is on many pages, but only one page has them one after the other.
+    texts = [" ".join(phrases) + " own words here and there"] + [f"{phrases[i % 4]} bird{i} sang song{i}" for i in range(12)]
+    rows = [(i, f"http://h/{i}", f"<div>{menu}</div><p>{t}</p>") for i, t in enumerate(texts)]
+    got = {r.page_id: r.text for r in page_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == dict(enumerate(texts))
+
+
 @pytest.mark.parametrize("page, text", [
     ("<article class='post category-social'><p>own</article>", ["own"]),
     ("<article class='post comments-open'><p>own</article>", ["own"]),

processed_correlation: send Kendall's blocks only the values they compare

Symptom: processed_correlation wrote 676 MB and read 795 MB of shuffle data for 0.04 GB of bouts.
Evidence: The step that counts pairs inside value blocks sent every row once per column with all 18 values and all 18 block numbers. It alone read 232 MB.
Fix: A row now takes along its value, those of later columns and the blocks of earlier ones. Columns with frequent values come first, since few of their rows are compared, and block numbers use the smallest type that fits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1847 -> 1857 s, shuffle 4.11 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.06 GB, longest task 27 -> 34 s, peak JVM execution memory of a task 388 -> 352 MB; at 6 GB of input CPU 8166 -> 7304 s, shuffle 32.28 -> 14.78 GB, spill 2.03 -> 2.34 GB, read 6.88 -> 6.16 GB, longest task 219 -> 206 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1675 -> 1553 s, shuffle 3.77 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.94 GB, longest task 21 -> 35 s, peak JVM execution memory of a task 388 -> 352 MB.

@@ -15,7 +15,8 @@ quantiles, every cut value forming a block of its own:
   however many blocks there are;
 - pairs in one block of the first column, and pairs in one block of the
   second column but different blocks of the first, are counted inside the
-  block, one block per task, by sorting and counting inversions.
+  block, one block per task, by sorting and counting inversions. The first
+  needs the second column's values, the second only the first one's block numbers.
 
 A block of one value holds no pair that needs counting (all its pairs are
 ties), so a value that fills a third of a column is never handed to one
@@ -109,30 +110,36 @@ def _with_blocks(df: DataFrame, columns: list[str], cuts: list[list[float]]) ->
     buckets = [f"_bucket_{i}" for i in range(len(columns))]
     bucketed = Bucketizer(splitsArray=[[-math.inf, *c, math.inf] for c in cuts], inputCols=columns,
                           outputCols=buckets, handleInvalid="keep").transform(df)
+    kind = "smallint" if 2 * max(map(len, cuts)) < 2 ** 15 else "int"  # each row sends its blocks out several times
     blocks = []
     for i, (c, cut) in enumerate(zip(columns, cuts)):
         k = F.col(buckets[i]).cast("int")
         values = F.from_json(F.lit(json.dumps(cut)), "array<double>")  # one constant, however many cuts
         at_cut = (k >= 1) & (F.element_at(values, F.greatest(k, F.lit(1))) == F.col(c))
-        blocks.append((2 * k - at_cut.cast("int")).alias(f"_block_{i}"))
+        blocks.append((2 * k - at_cut.cast("int")).cast(kind).alias(f"_block_{i}"))
     return bucketed.select(*[F.col(c) for c in columns], *blocks)
 
 
-def _inside_blocks(columns: int):
-    def count(pdf: pd.DataFrame) -> pd.DataFrame:
-        c = int(pdf["c"].iloc[0])
-        vals = np.stack(pdf["vals"].to_numpy())
-        blks = np.stack(pdf["blks"].to_numpy())
-        out = []
-        for d in range(columns):
-            if d > c:
-                conc, disc = ordered_pair_counts(vals[:, c], vals[:, d])
-                out.append((c, d, conc, disc))
-            elif d < c:
-                conc, disc = ordered_pair_counts(blks[:, d], vals[:, c])
-                out.append((d, c, conc, disc))
-        return pd.DataFrame(out, columns=["i", "j", "conc", "disc"])
-    return count
+def _block_rows(blocked: DataFrame, columns: list[str]) -> DataFrame:
+    """Each row once for every column ``c`` whose value shares a block ``blk`` with other values.
+
+    Only what is compared there goes along: the values ``vals`` of ``c`` and the
+    columns after it, and the blocks ``blks`` of the columns before it.
+    """
+    blocks = [F.col(f"_block_{i}") for i in range(len(columns))]
+    sent = [F.struct(F.lit(i).alias("c"), b.alias("blk"), F.array(*columns[i:]).alias("vals"),
+                     F.slice(F.array(*blocks), 1, i).alias("blks")) for i, b in enumerate(blocks)]
+    return blocked.select(F.inline(F.filter(F.array(*sent), lambda s: s["blk"] % 2 == 0)))
+
+
+def _inside_blocks(pdf: pd.DataFrame) -> pd.DataFrame:
+    c = int(pdf["c"].iloc[0])
+    vals = np.stack(pdf["vals"].to_numpy())
+    blks = np.stack(pdf["blks"].to_numpy())
+    own = vals[:, 0]
+    out = [(d, c, *ordered_pair_counts(blks[:, d], own)) for d in range(c)]
+    out += [(c, c + d, *ordered_pair_counts(own, vals[:, d])) for d in range(1, vals.shape[1])]
+    return pd.DataFrame(out, columns=["i", "j", "conc", "disc"])
 
 
 def _digits(blocks: int, radix: int) -> int:
@@ -173,23 +180,20 @@ def kendall_pairs(df: DataFrame, columns: list[str], rows_per_block: int = 50_00
     shared_dir(spark)
     vals = vals.checkpoint(eager=True)
     n = vals.count()
-    names = F.array(*[F.lit(c) for c in columns])
     if n == 0:
         cells = [(a, b, None) for a in columns for b in columns]
         return spark.createDataFrame(cells, MATRIX_SCHEMA)
 
     blocks = max(math.ceil(n / rows_per_block), 16)
     cuts = _cut_values(vals, columns, blocks)
+    # Frequent values leave a column few distinct cuts and few rows to compare inside blocks. Such
+    # columns come first: the earlier a column, the more values its rows take along.
+    columns, cuts = zip(*sorted(zip(columns, cuts), key=lambda column: len(column[1])))
+    columns, names = list(columns), F.array(*[F.lit(c) for c in columns])
     blocked = _with_blocks(vals, columns, cuts)
     block_cols = [F.col(f"_block_{i}") for i in range(k)]
 
-    in_blocks = (blocked
-                 .select(F.array(*[F.col(c) for c in columns]).alias("vals"), F.array(*block_cols).alias("blks"),
-                         F.explode(F.filter(F.array(*[F.struct(F.lit(i).alias("c"), b.alias("blk"))
-                                                      for i, b in enumerate(block_cols)]),
-                                            lambda s: s["blk"] % 2 == 0)).alias("e"))
-                 .select(F.col("e.c").alias("c"), F.col("e.blk").alias("blk"), "vals", "blks")
-                 .groupBy("c", "blk").applyInPandas(_inside_blocks(k), COUNTS_SCHEMA))
+    in_blocks = _block_rows(blocked, columns).groupBy("c", "blk").applyInPandas(_inside_blocks, COUNTS_SCHEMA)
 
     cells = (blocked
              .select(F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"),

@@ -5,7 +5,9 @@ import numpy as np
 import pytest
 from hypothesis import given, strategies as st
 
-from cornerstat.operators.kendall import flag_kendall_pairs, kendall_pairs, ordered_pair_counts, strict_inversions
+from cornerstat.operators.kendall import (
+    _block_rows, flag_kendall_pairs, kendall_pairs, ordered_pair_counts, strict_inversions,
+)
 from cornerstat.operators.ranks import spearman_pairs
 
 
@@ -71,6 +73,13 @@ def test_kendall_matches_brute_force_with_a_hot_value(spark, rows_per_block, rad
             assert abs(got[(a, b)] - want) < 1e-12, (a, b, got[(a, b)], want)
 
 
+def test_a_block_gets_only_what_it_compares(spark):
+    blocked = spark.createDataFrame([(1.0, 2.0, 3.0, 0, 3, 4)], "a double, b double, c double, _block_0 int, _block_1 int, _block_2 int")
+    # b is a cut value, so its block holds nothing to compare.
+    assert sorted(tuple(r) for r in _block_rows(blocked, ["a", "b", "c"]).collect()) == [
+        (0, 0, [1.0, 2.0, 3.0], []), (2, 4, [3.0], [0, 3])]
+
+
 def test_flag_pairs_follow_from_ranks(spark):
     rng = np.random.default_rng(5)
     a, f = rng.integers(0, 7, 60), rng.integers(0, 2, 60)

career_form: join the bouts once and keep only the rates

Symptom: career_form wrote 223 MB and read 532 MB of shuffle data for 0.04 GB of bouts.
Evidence: Four stages each read the same 103 MB of joined bouts again, with about 40 statistics of each corner, though only eight rates are averaged.
Fix: The appearances are written once with their keys, date and rates, and the history passes read them from there.
Effect: at 1 GB of input CPU 1158 -> 448 s, shuffle 2.25 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.67 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 285 -> 186 MB; at 6 GB of input CPU 4647 -> 1569 s, shuffle 13.94 -> 9.10 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 4.01 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 386 -> 403 MB; with hot keys, at 1 GB of input CPU 1142 -> 473 s, shuffle 2.04 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.59 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 285 -> 153 MB.

@@ -14,6 +14,7 @@ from cornerstat.operators import bouts as B
 from cornerstat.operators import history as H
 from cornerstat.operators import reshape as R
 from cornerstat.operators.recent import recent_means
+from cornerstat.session import stored
 from cornerstat.sources.tables import read_table
 
 
@@ -86,21 +87,23 @@ def participant_ids(spark: SparkSession, root: str) -> DataFrame:
 # --- history ---------------------------------------------------------------
 
 def appearances(spark: SparkSession, root: str, population: str = "all",
-                with_rates: bool = False) -> DataFrame:
+                with_rates: bool = False, only: list[str] | None = None) -> DataFrame:
     """Appearances of one population, with order keys.
 
     ``population``: 'all' (every label), 'record' (labels 0-2, no-contests
     removed) or 'decided' (labels 0-1 and no disqualification).
     """
-    return appearances_of(load_bouts(spark, root), population, with_rates)
+    return appearances_of(load_bouts(spark, root), population, with_rates, only=only)
 
 
 def appearances_of(bouts: DataFrame, population: str = "all", with_rates: bool = False,
-                   chunk_rows: int = H.DEFAULT_CHUNK_ROWS) -> DataFrame:
+                   chunk_rows: int = H.DEFAULT_CHUNK_ROWS, only: list[str] | None = None) -> DataFrame:
     """Appearances of one population of a bout table; see ``appearances``.
 
     ``chunk_rows`` bounds the rows of one fighter that a history window
-    handles in one partition (see ``operators.history``)."""
+    handles in one partition (see ``operators.history``). With ``only``, rows
+    hold their keys, date and these statistics alone and are stored: history
+    passes read their input several times, and would join the bouts each time."""
     if population == "record":
         bouts = bouts.filter(F.col("label").isin(0, 1, 2))
     elif population == "decided":
@@ -109,7 +112,11 @@ def appearances_of(bouts: DataFrame, population: str = "all", with_rates: bool =
     if with_rates:
         bouts = B.add_bout_rates(B.recompute_accuracy(bouts))
         stems = tuple(dict.fromkeys(stems + FORM_COLUMNS))
-    return H.with_order_keys(R.to_appearances(bouts, stems=stems), key="fighter_id", chunk_rows=chunk_rows)
+    if only is None:
+        rows = R.to_appearances(bouts, stems=stems)
+    else:
+        rows = stored(R.to_appearances(bouts, stems=tuple(only), shared=()).select(*KEYS, "date", *only), "appearances")
+    return H.with_order_keys(rows, key="fighter_id", chunk_rows=chunk_rows)
 
 
 KEYS = ["fight_id", "corner", "fighter_id"]
@@ -137,7 +144,7 @@ def prior_method_record(spark: SparkSession, root: str) -> DataFrame:
 def career_form(spark: SparkSession, root: str) -> DataFrame:
     """Mean of each per-bout rate over the fighter's earlier decided bouts."""
     rates = [f"rate_{n}" for n in B.RATE_NAMES]
-    app = appearances(spark, root, "decided", with_rates=True)
+    app = appearances(spark, root, "decided", with_rates=True, only=rates)
     return H.career_means(app, rates).select(*KEYS, *[f"{r}_career" for r in rates])
 
 

@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
+from pyspark.testing import assertDataFrameEqual
 
 from cornerstat.operators import bouts as B
+from cornerstat.operators import history as H
 from cornerstat.plans import bout_jobs as J
 from tests.oracle import assert_same
 
@@ -37,6 +39,14 @@ def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
 
 
+def test_career_form_joins_the_bouts_once(spark, odd):
+    rates = [f"rate_{n}" for n in B.RATE_NAMES]
+    form = J.career_form(spark, odd)
+    assert not [f for f in form.inputFiles() if "bout_details" in f or "bout_results" in f]
+    whole = H.career_means(J.appearances(spark, odd, "decided", with_rates=True), rates).select(form.columns)
+    assertDataFrameEqual(form, whole)
+
+
 def test_drop_debuts_and_chronological_order(spark):
     import datetime as dt
 

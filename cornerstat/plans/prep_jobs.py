kendall_correlation: join the bouts once before splitting them

Symptom: kendall_correlation wrote 31 MB and read 33 MB of shuffle data for 4 MB of bouts.
Evidence: The split reads its rows three times, to count its keys, to place each row and to rank the rows at the limit. Each time the bouts were joined anew.
Fix: Correlation and density jobs write the joined rows first. Model jobs keep the old way, since forests draw their samples by the order of rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1683 -> 1410 s, shuffle 3.48 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.41 GB, longest task 31 -> 42 s, peak JVM execution memory of a task 388 -> 352 MB; at 6 GB of input CPU 7131 -> 5863 s, shuffle 29.28 -> 12.60 GB, spill 0.00 -> 0.00 GB, read 3.25 -> 2.53 GB, longest task 216 -> 194 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1514 -> 1147 s, shuffle 3.20 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.38 GB, longest task 25 -> 39 s, peak JVM execution memory of a task 388 -> 352 MB.

@@ -42,13 +42,18 @@ def dataset(spark: SparkSession, root: str) -> DataFrame:
     return dataset_with_nulls(spark, root).dropna()
 
 
-def split_dataset(spark: SparkSession, root: str) -> DataFrame:
+def split_dataset(spark: SparkSession, root: str, join_once: bool = False) -> DataFrame:
     """The modelling dataset with its ``split`` column, written once for the calling job and read back.
 
     Fitting, applying and correlating then reuse one assignment, and a lost
     executor does not redo the split. Each call reads the tables as they are.
+    The split reads its rows several times; with ``join_once`` they are joined and
+    written before. That may change the rows' order, by which forests draw their samples.
     """
-    return stored(P.stratified_split(dataset(spark, root), test_size=TEST_SIZE, seed=SEED), "split-dataset")
+    rows = dataset(spark, root)
+    if join_once:
+        rows = stored(rows, "dataset")
+    return stored(P.stratified_split(rows, test_size=TEST_SIZE, seed=SEED), "split-dataset")
 
 
 def write_splits(df: DataFrame, out_path: str, mode: str = "errorifexists") -> ML.Preparation:
@@ -187,7 +192,7 @@ def density_curves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _train_rows(spark: SparkSession, root: str) -> DataFrame:
-    return split_dataset(spark, root).filter(F.col("split") == P.TRAIN)
+    return split_dataset(spark, root, join_once=True).filter(F.col("split") == P.TRAIN)
 
 
 def pearson_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -211,7 +216,7 @@ def kendall_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def processed_correlation(spark: SparkSession, root: str) -> DataFrame:
     """All three coefficients of every ordered pair of processed train columns: scaled numbers and encoded divisions."""
-    df = split_dataset(spark, root)
+    df = split_dataset(spark, root, join_once=True)
     levels = P.fit_vocabulary(df, "division")
     train = P.fit_scaler(df, NUMERIC_COLUMNS, "standard").apply(df).filter(F.col("split") == P.TRAIN)
     named = {c: F.col(c) for c in NUMERIC_COLUMNS} | {

@@ -145,6 +145,13 @@ def test_split_follows_tables_replaced_in_place(spark, sf001, odd, tmp_path):
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
+def test_correlations_join_the_bouts_once(spark, sf0001, monkeypatch):
+    split, read = P.stratified_split, []
+    monkeypatch.setattr(P, "stratified_split", lambda df, **k: read.extend(df.inputFiles()) or split(df, **k))
+    J.pearson_correlation(spark, sf0001)
+    assert read and not [f for f in read if f.startswith(f"file://{sf0001}")]
+
+
 def test_constant_column_has_no_correlation(spark):
     from cornerstat.operators.correlate import pearson_pairs
 
